@@ -80,7 +80,7 @@ def brand_line_totals(t: Tables) -> DataFrame:
 
     Lines need not belong to a known order; product and brand match by id.
     """
-    lines = distinct_lines(t.order_items.select("order_id", "item_id", "product_id", "quantity", "list_price"))
+    lines = distinct_lines(t.order_items.select("order_id", "item_id", "product_id", "quantity", "list_price", "loaded_at"))
     return (
         with_brand(lines, t)
         .groupBy("brand_name")
@@ -129,7 +129,7 @@ def monthly_customer_brand_totals(t: Tables) -> DataFrame:
     )
     from spokeline.operators.lines import lines_of
 
-    lines = lines_of(orders, t.order_items.select("order_id", "item_id", "product_id", "quantity", "list_price"))
+    lines = lines_of(orders, t.order_items.select("order_id", "item_id", "product_id", "quantity", "list_price", "loaded_at"))
     lines = lines.join(t.customers.select("customer_id"), "customer_id", "left_semi")
     return (
         with_brand(lines, t)

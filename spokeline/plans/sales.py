@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.columns import full_name, gross_value, int_sum, money_sum, net_value
 from spokeline.model import Period, Tables
-from spokeline.operators.lines import distinct_lines, lines_of, orders_before, orders_in_period, period_lines
+from spokeline.operators.lines import ITEM_COLUMNS, distinct_lines, lines_of, orders_before, orders_in_period, period_lines
 
-ITEM_COLUMNS = ["order_id", "item_id", "product_id", "quantity", "list_price", "discount"]
 
 
 def line_values(t: Tables) -> DataFrame:
