@@ -174,3 +174,81 @@ def sales_per_staff(spark: SparkSession, root: str, start: str | None = None, en
 
 def month_start(value: str) -> _dt.date:
     return parse_day(value + "-01")
+
+
+# XML -------------------------------------------------------------------------
+
+def customer_xml(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from spokeline.plans import xml_report as X
+
+    return X.customer_xml(C.customer_brand_report(read_tables(spark, root), _period(start, end)))
+
+
+def customer_xml_compat(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from spokeline.plans import xml_report as X
+
+    return X.customer_xml_compat(C.customer_brand_report_compat(read_tables(spark, root), _period(start, end)))
+
+
+def new_product_xml(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from spokeline.plans import xml_report as X
+
+    return X.new_product_xml(P.new_product_report(read_tables(spark, root), _period(start, end)))
+
+
+def store_xml(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from spokeline.plans import xml_report as X
+
+    return X.store_xml(ST.store_activity_report(read_tables(spark, root), _period(start, end)))
+
+
+def store_xml_compat(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from spokeline.plans import xml_report as X
+
+    return X.store_xml_compat(ST.store_activity_report_compat(read_tables(spark, root), _period(start, end)))
+
+
+def activity_summary_xml(
+    spark: SparkSession,
+    root: str,
+    start: str | None = None,
+    end: str | None = None,
+    path: str | None = None,
+    compat: bool = False,
+) -> DataFrame:
+    """Whole job: build the three reports, write them as one XML file, return its records read back."""
+    from spokeline.outputs import output_path
+    from spokeline.plans.xml_report import summary_fragments
+    from spokeline.sinks.xml_file import read_summary_records, write_fragments
+
+    period = _period(start, end)
+    target = path or output_path(spark, "activity_summary_compat.xml" if compat else "activity_summary.xml")
+    write_fragments(summary_fragments(spark, read_tables(spark, root), period, compat), target)
+    return read_summary_records(spark, target)
+
+
+def activity_summary_xml_compat(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, path: str | None = None
+) -> DataFrame:
+    return activity_summary_xml(spark, root, start, end, path, compat=True)
+
+
+def write_summary_file(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write the default quarter's summary fragments as one file; return its lines with positions."""
+    from spokeline.outputs import output_path
+    from spokeline.plans.xml_report import summary_fragments
+    from spokeline.sinks.xml_file import read_lines_with_position, write_fragments
+
+    target = path or output_path(spark, "summary_fragments.xml")
+    write_fragments(summary_fragments(spark, read_tables(spark, root), _period(None, None)), target)
+    return read_lines_with_position(spark, target)
+
+
+def monthly_activity_summaries(
+    spark: SparkSession, root: str, first: str = "2025-01", last: str = "2025-12", folder: str | None = None
+) -> DataFrame:
+    """One activity summary file per calendar month (``YYYY-MM.xml``); returns record counts per month."""
+    from spokeline.plans.monthly import monthly_activity_summaries as _run
+    from spokeline.outputs import output_path
+
+    return _run(spark, read_tables(spark, root), first, last, folder or output_path(spark, "monthly_summaries"))
