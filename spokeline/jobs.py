@@ -252,3 +252,39 @@ def monthly_activity_summaries(
     from spokeline.outputs import output_path
 
     return _run(spark, read_tables(spark, root), first, last, folder or output_path(spark, "monthly_summaries"))
+
+
+# Data quality ------------------------------------------------------------------
+
+def clean_order_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    from spokeline.outputs import output_path
+    from spokeline.plans import quality as Qa
+
+    return Qa.clean_order_lines(read_tables(spark, root), folder or output_path(spark, "order_lines"))
+
+
+def invalid_orders(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    from spokeline.outputs import output_path
+    from spokeline.plans import quality as Qa
+
+    return Qa.write_invalid_orders(read_tables(spark, root), path or output_path(spark, "invalid_orders"))
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    from spokeline.plans import quality as Qa
+
+    return Qa.referential_integrity_report(read_tables(spark, root))
+
+
+def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    from spokeline.plans import quality as Qa
+
+    return Qa.orphan_order_lines(read_tables(spark, root))
+
+
+def late_line_restatement(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, cutoff: _dt.datetime | None = None
+) -> DataFrame:
+    from spokeline.plans import quality as Qa
+
+    return Qa.late_line_restatement(read_tables(spark, root), _period(start, end), cutoff)

@@ -365,3 +365,83 @@ FROM customers
 GROUP BY first_name, last_name, street, city, state, zip_code
 HAVING COUNT(*) >= 2
 """
+
+CLEAN_ORDER_LINES_SQL = """
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY loaded_at) AS rn,
+         COUNT(*) OVER (PARTITION BY order_id, item_id) - 1 AS copies
+  FROM order_items)
+SELECT c.order_id, c.item_id, c.product_id, c.quantity, c.list_price, c.discount, c.loaded_at,
+       CAST(c.copies AS BIGINT) AS copies,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM store_orders o WHERE o.order_id = c.order_id) THEN 'unknown_order'
+            WHEN c.product_id IS NULL THEN 'null_product'
+            WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = c.product_id) THEN 'unknown_product'
+            WHEN c.quantity IS NULL OR c.quantity < 1 THEN 'bad_quantity'
+            WHEN c.list_price IS NULL THEN 'null_price'
+            WHEN c.discount IS NULL OR c.discount < 0 OR c.discount > 1 THEN 'bad_discount'
+       END AS reason
+FROM c WHERE rn = 1
+"""
+
+INVALID_ORDERS_SQL = """
+SELECT * FROM (
+  SELECT o.order_id,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM stores s WHERE s.store_id = o.store_id) THEN 'unknown_store'
+              WHEN o.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id) THEN 'unknown_customer'
+              WHEN o.staff_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM staffs f WHERE f.staff_id = o.staff_id) THEN 'unknown_staff'
+              WHEN o.order_status IS NULL OR o.order_status NOT BETWEEN 1 AND 4 THEN 'bad_status'
+              WHEN o.shipped_date < o.order_date THEN 'shipped_before_ordered'
+              WHEN o.shipped_date IS NOT NULL AND o.order_status <> 4 THEN 'shipped_not_completed'
+         END AS reason
+  FROM store_orders o) x
+WHERE reason IS NOT NULL
+"""
+
+
+def _integrity_sql() -> str:
+    from spokeline.plans.quality import LINKS
+
+    parts = []
+    for child, ccol, parent, pcol in LINKS:
+        parts.append(
+            f"""SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent,
+       CAST(COUNT(*) AS BIGINT) AS child_rows,
+       CAST(COUNT(*) FILTER (WHERE c.{ccol} IS NULL) AS BIGINT) AS null_refs,
+       CAST(COUNT(*) FILTER (WHERE c.{ccol} IS NOT NULL AND c.{ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS BIGINT) AS dangling_rows,
+       CAST(COUNT(DISTINCT c.{ccol}) FILTER (WHERE c.{ccol} IS NOT NULL AND c.{ccol} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS BIGINT) AS dangling_values
+FROM {child} c"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = _integrity_sql()
+
+ORPHAN_ORDER_LINES_SQL = """
+WITH orphans AS (SELECT * FROM order_items i WHERE NOT EXISTS (SELECT 1 FROM store_orders o WHERE o.order_id = i.order_id)),
+first_copy AS (
+  SELECT order_id, item_id, quantity, list_price FROM orphans
+  QUALIFY row_number() OVER (PARTITION BY order_id, item_id ORDER BY loaded_at) = 1)
+SELECT r.order_id, r.lines, r.rows, r.first_loaded_at, g.gross_value
+FROM (SELECT order_id, CAST(COUNT(DISTINCT item_id) AS BIGINT) AS lines, CAST(COUNT(*) AS BIGINT) AS rows,
+             MIN(loaded_at) AS first_loaded_at FROM orphans GROUP BY order_id) r
+JOIN (SELECT order_id, SUM(quantity * list_price) AS gross_value FROM first_copy GROUP BY order_id) g
+  ON g.order_id = r.order_id
+"""
+
+LATE_LINE_RESTATEMENT_SQL = f"""
+WITH l AS (
+  SELECT i.order_id, i.item_id, o.store_id, o.loaded_at AS order_loaded_at, i.loaded_at,
+         i.quantity * i.list_price * (1 - i.discount) AS net
+  FROM store_orders o JOIN order_items i ON i.order_id = o.order_id
+  WHERE {_PERIOD}
+  QUALIFY row_number() OVER (PARTITION BY i.order_id, i.item_id ORDER BY i.loaded_at) = 1),
+k AS (SELECT *, loaded_at <= TIMESTAMPTZ '2021-06-02 00:00:00+00' AND order_loaded_at <= TIMESTAMPTZ '2021-06-02 00:00:00+00' AS known FROM l),
+per_store AS (
+  SELECT store_id, SUM(net) FILTER (WHERE known) AS at_cutoff, SUM(net) AS final,
+         COUNT(*) FILTER (WHERE NOT known) AS late_lines
+  FROM k GROUP BY store_id)
+SELECT s.store_id, CAST(COALESCE(p.at_cutoff, 0) AS DECIMAL(38,4)) AS net_at_cutoff,
+       CAST(COALESCE(p.final, 0) AS DECIMAL(38,4)) AS net_final, CAST(COALESCE(p.late_lines, 0) AS BIGINT) AS late_lines,
+       COALESCE(p.final, 0) <> COALESCE(p.at_cutoff, 0) AS restated
+FROM stores s LEFT JOIN per_store p ON p.store_id = s.store_id
+"""

@@ -40,8 +40,26 @@ CASES = {
     "sales_per_staff": Q.SALES_PER_STAFF_SQL,
     "store_staff_coverage": Q.STORE_STAFF_COVERAGE_SQL,
     "customer_name_address_groups": Q.CUSTOMER_NAME_ADDRESS_GROUPS_SQL,
+    "referential_integrity_report": Q.REFERENTIAL_INTEGRITY_REPORT_SQL,
+    "orphan_order_lines": Q.ORPHAN_ORDER_LINES_SQL,
+    "late_line_restatement": Q.LATE_LINE_RESTATEMENT_SQL,
 }
 
+# Jobs that write tables before returning them, run with an output folder of the test's own.
+WRITING_CASES = {
+    "clean_order_lines": (Q.CLEAN_ORDER_LINES_SQL, "folder"),
+    "invalid_orders": (Q.INVALID_ORDERS_SQL, "path"),
+}
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(WRITING_CASES))
+def test_written_report_matches_sql(spark, scratch, name, data_set):
+    root = f"{data_root()}/{data_set}"
+    sql, arg = WRITING_CASES[name]
+    df = getattr(jobs, name)(spark, root, **{arg: f"{scratch}/{name}"})
+    assert_same_rows(df.collect(), duckdb_rows(root, sql), f"{name} on {data_set}")
+
 
 @pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
