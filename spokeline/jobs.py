@@ -288,3 +288,53 @@ def late_line_restatement(
     from spokeline.plans import quality as Qa
 
     return Qa.late_line_restatement(read_tables(spark, root), _period(start, end), cutoff)
+
+
+# People ----------------------------------------------------------------------
+
+def customer_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from spokeline.plans import people
+
+    return people.customer_duplicate_clusters(read_tables(spark, root))
+
+
+def person_brand_report(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from spokeline.plans import people
+
+    return people.person_brand_report(read_tables(spark, root), _period(start, end))
+
+
+# Estimates -------------------------------------------------------------------
+
+def approx_customers_served(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from spokeline.plans import approx
+
+    return approx.approx_customers_served(read_tables(spark, root), _period(start, end))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    from spokeline.plans import approx
+
+    return approx.approx_order_value_quantiles(read_tables(spark, root), _period(start, end))
+
+
+def approx_heavy_products(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, threshold: float = 0.01
+) -> DataFrame:
+    from spokeline.plans import approx
+
+    return approx.approx_heavy_products(read_tables(spark, root), _period(start, end), threshold)
+
+
+def approx_brand_customer_reach(spark: SparkSession, root: str) -> DataFrame:
+    from spokeline.plans import approx
+
+    return approx.approx_brand_customer_reach(read_tables(spark, root))
+
+
+# Monthly ---------------------------------------------------------------------
+
+def monthly_new_products(spark: SparkSession, root: str, first: str = "2017-01", last: str = "2025-12") -> DataFrame:
+    from spokeline.plans.monthly import monthly_new_products as _f
+
+    return _f(read_tables(spark, root), first, last)

@@ -28,3 +28,37 @@ def monthly_activity_summaries(spark: SparkSession, t: Tables, first: str, last:
         )
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+def monthly_new_products(t: Tables, first: str, last: str) -> DataFrame:
+    """The new-product report for every month of a range, in one pass over the lines.
+
+    A product's first sale date over all lines of existing orders (null
+    products ignored) fixes the one month in which it is new; that month's lines
+    are then summed per product and store name with inner matches.
+    """
+    from spokeline.functions.columns import int_sum
+    from spokeline.operators.lines import ITEM_COLUMNS, lines_of, with_brand, with_category, with_store_name
+
+    months = month_starts(first, last)
+    lo, hi = months[0], month_period(months[-1]).end
+    orders = t.store_orders.select("order_id", "order_date", "store_id")
+    lines = lines_of(orders, t.order_items.select(*ITEM_COLUMNS)).where(F.col("product_id").isNotNull())
+    first_sale = lines.groupBy("product_id").agg(F.trunc(F.min("order_date"), "month").alias("month"))
+    first_sale = first_sale.where((F.col("month") >= F.lit(lo)) & (F.col("month") <= F.lit(hi)))
+    in_month = lines.where((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") <= F.lit(hi))).join(
+        first_sale, "product_id"
+    )
+    in_month = in_month.where(F.trunc("order_date", "month") == F.col("month"))
+    rows = with_store_name(with_category(with_brand(in_month, t), t), t)
+    return rows.groupBy("month", "product_id", "store_name", "product_name", "brand_name", "category_name").agg(
+        int_sum("quantity").alias("units_sold")
+    ).select(
+        "month",
+        "product_id",
+        "store_name",
+        "product_name",
+        F.col("brand_name").alias("brand"),
+        F.col("category_name").alias("category"),
+        "units_sold",
+    )
