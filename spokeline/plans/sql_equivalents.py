@@ -445,3 +445,51 @@ SELECT s.store_id, CAST(COALESCE(p.at_cutoff, 0) AS DECIMAL(38,4)) AS net_at_cut
        COALESCE(p.final, 0) <> COALESCE(p.at_cutoff, 0) AS restated
 FROM stores s LEFT JOIN per_store p ON p.store_id = s.store_id
 """
+
+MONTHLY_NEW_PRODUCTS_SQL = f"""
+WITH l AS (
+  SELECT l.product_id, l.quantity, o.order_date, o.store_id
+  FROM store_orders o JOIN {_LINES} l ON l.order_id = o.order_id WHERE l.product_id IS NOT NULL),
+f AS (SELECT product_id, CAST(date_trunc('month', MIN(order_date)) AS DATE) AS month FROM l GROUP BY product_id)
+SELECT f.month, p.product_id, s.store_name, p.product_name, b.brand_name AS brand, c.category_name AS category,
+       CAST(SUM(l.quantity) AS BIGINT) AS units_sold
+FROM l JOIN f ON f.product_id = l.product_id AND CAST(date_trunc('month', l.order_date) AS DATE) = f.month
+JOIN products p ON p.product_id = l.product_id
+JOIN brands b ON b.brand_id = p.brand_id
+JOIN categories c ON c.category_id = p.category_id
+JOIN stores s ON s.store_id = l.store_id
+WHERE f.month BETWEEN DATE '2017-01-01' AND DATE '2025-12-01'
+GROUP BY f.month, p.product_id, s.store_name, p.product_name, b.brand_name, c.category_name
+"""
+
+# Exact values the estimates are checked against.
+EXACT_CUSTOMERS_SERVED_SQL = f"""
+SELECT s.store_id, CAST(COUNT(DISTINCT o.customer_id) AS DOUBLE) AS exact
+FROM stores s LEFT JOIN store_orders o ON o.store_id = s.store_id AND {_PERIOD}
+GROUP BY s.store_id
+"""
+
+EXACT_BRAND_CUSTOMER_REACH_SQL = """
+SELECT b.brand_name, CAST(COUNT(DISTINCT o.customer_id) AS DOUBLE) AS exact
+FROM store_orders o JOIN order_items i ON i.order_id = o.order_id
+JOIN products p ON p.product_id = i.product_id JOIN brands b ON b.brand_id = p.brand_id
+WHERE o.customer_id IS NOT NULL
+GROUP BY b.brand_name
+"""
+
+ORDER_VALUES_SQL = f"""
+SELECT o.store_id, o.order_id, CAST(SUM(l.quantity * l.list_price * (1 - l.discount)) AS DOUBLE) AS value
+FROM store_orders o JOIN {_LINES} l ON l.order_id = o.order_id
+WHERE {_PERIOD}
+GROUP BY o.store_id, o.order_id
+HAVING SUM(l.quantity * l.list_price * (1 - l.discount)) IS NOT NULL
+"""
+
+PRODUCT_UNIT_SHARES_SQL = f"""
+WITH u AS (
+  SELECT l.product_id, SUM(l.quantity) AS units
+  FROM store_orders o JOIN {_LINES} l ON l.order_id = o.order_id
+  WHERE {_PERIOD} AND l.product_id IS NOT NULL AND l.quantity IS NOT NULL
+  GROUP BY l.product_id)
+SELECT product_id, CAST(units AS DOUBLE) / (SELECT SUM(units) FROM u) AS share FROM u
+"""

@@ -43,6 +43,7 @@ CASES = {
     "referential_integrity_report": Q.REFERENTIAL_INTEGRITY_REPORT_SQL,
     "orphan_order_lines": Q.ORPHAN_ORDER_LINES_SQL,
     "late_line_restatement": Q.LATE_LINE_RESTATEMENT_SQL,
+    "monthly_new_products": Q.MONTHLY_NEW_PRODUCTS_SQL,
 }
 
 # Jobs that write tables before returning them, run with an output folder of the test's own.
