@@ -338,3 +338,46 @@ def monthly_new_products(spark: SparkSession, root: str, first: str = "2017-01",
     from spokeline.plans.monthly import monthly_new_products as _f
 
     return _f(read_tables(spark, root), first, last)
+
+
+# Streams ---------------------------------------------------------------------
+
+def _stream_work(spark: SparkSession, name: str, work: str | None) -> str:
+    """A fresh work folder per run unless the caller names one to resume from."""
+    import uuid
+
+    from spokeline.outputs import output_path
+
+    return work or output_path(spark, f"streams/{name}-{uuid.uuid4().hex[:8]}")
+
+
+def streaming_line_dedup(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from spokeline.streaming import jobs as SJ
+
+    w = _stream_work(spark, "line_dedup", work)
+    return SJ.streaming_line_dedup(spark, root, f"{w}/lines", f"{w}/_checkpoints/line_dedup")
+
+
+def streaming_store_daily_sales(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from spokeline.streaming import jobs as SJ
+
+    return SJ.streaming_store_daily_sales(spark, root, _stream_work(spark, "store_daily_sales", work))
+
+
+def streaming_new_product_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from spokeline.streaming import jobs as SJ
+
+    return SJ.streaming_new_product_alerts(spark, root, _stream_work(spark, "new_product_alerts", work))
+
+
+def streaming_customer_brand_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from spokeline.streaming import jobs as SJ
+
+    t = read_tables(spark, root)
+    return SJ.streaming_customer_brand_totals(spark, root, _stream_work(spark, "customer_brand_totals", work), t.products, t.brands)
+
+
+def late_order_headers(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    from spokeline.streaming import jobs as SJ
+
+    return SJ.late_order_headers(spark, root, _stream_work(spark, "late_order_headers", work))
