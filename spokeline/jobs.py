@@ -381,3 +381,23 @@ def late_order_headers(spark: SparkSession, root: str, work: str | None = None)
     from spokeline.streaming import jobs as SJ
 
     return SJ.late_order_headers(spark, root, _stream_work(spark, "late_order_headers", work))
+
+
+# Daily loads -----------------------------------------------------------------
+
+def first_sale_dates_upsert(spark: SparkSession, root: str, state: str | None = None, daily_runs: int = 7) -> DataFrame:
+    """Backfill the first and last sale dates from all but the last days, then merge one load per day."""
+    from spokeline.plans import incremental as I
+
+    s = state or _stream_work(spark, "first_sale_dates", None)
+    I.backfill_then_daily(read_tables(spark, root), s, I.first_sale_dates_merge, daily_runs)
+    return I.first_sale_dates(spark, s)
+
+
+def incremental_store_customer_sales(spark: SparkSession, root: str, state: str | None = None, daily_runs: int = 7) -> DataFrame:
+    """Backfill net sales per store, customer and day, then merge one load per day."""
+    from spokeline.plans import incremental as I
+
+    s = state or _stream_work(spark, "store_customer_day_sales", None)
+    I.backfill_then_daily(read_tables(spark, root), s, I.store_customer_sales_merge, daily_runs)
+    return I.store_customer_day_sales(spark, s)
