@@ -8,26 +8,107 @@ from pyspark.sql import functions as F
 from spokeline.model import Tables, month_period, month_starts
 
 
+def monthly_store_activity_report(t: Tables, months: list) -> DataFrame:
+    """The corrected store report for every month of ``months`` at once, tagged with ``month``.
+
+    Each store gets one row per customer with an order that month, or one
+    idle row; the store-by-month grid is the store table with the month list
+    exploded onto it.
+    """
+    from spokeline.functions.columns import full_name, money_sum, net_value
+    from spokeline.operators.lines import lines_of
+
+    lo, hi = months[0], month_period(months[-1]).end
+    orders = t.store_orders.where((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") <= F.lit(hi))).select(
+        "order_id", "store_id", "customer_id", F.trunc("order_date", "month").alias("month")
+    )
+    items = t.order_items.select("order_id", "item_id", "quantity", "list_price", "discount", "loaded_at")
+    sales = (
+        lines_of(orders, items, how="left")
+        .groupBy("store_id", "customer_id", "month")
+        .agg(money_sum(net_value(), 4).alias("customer_sales_value"))
+    )
+    served = sales.groupBy("store_id", "month").agg(F.count("customer_id").alias("served"))
+    heads = t.staffs.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(F.count(F.lit(1)).alias("heads"))
+    grid = t.stores.select(
+        "store_id", "store_name", F.col("city").alias("store_city"), F.explode(F.array(*[F.lit(m) for m in months])).alias("month")
+    )
+    names = t.customers.select("customer_id", full_name().alias("customer_name"))
+    report = (
+        grid.join(heads, "store_id", "left")
+        .join(served, ["store_id", "month"], "left")
+        .join(sales, ["store_id", "month"], "left")
+        .join(names, "customer_id", "left")
+    )
+    return report.select(
+        "month",
+        "store_id",
+        "store_name",
+        "store_city",
+        F.coalesce(F.col("heads"), F.lit(0)).cast("bigint").alias("employee_count"),
+        F.coalesce(F.col("served"), F.lit(0)).cast("bigint").alias("customers_served"),
+        "customer_id",
+        "customer_name",
+        "customer_sales_value",
+    )
+
+
+def monthly_customer_brand_report(t: Tables, months: list) -> DataFrame:
+    """The corrected customer report for every month of ``months`` at once, with names and addresses."""
+    from spokeline.functions.columns import full_name
+    from spokeline.plans.customers import ADDRESS, monthly_customer_brand_totals
+
+    lo, hi = months[0], months[-1]
+    totals = monthly_customer_brand_totals(t).where((F.col("month") >= F.lit(lo)) & (F.col("month") <= F.lit(hi)))
+    people = t.customers.select("customer_id", full_name().alias("full_name"), *ADDRESS)
+    return totals.join(people, "customer_id")
+
+
 def monthly_activity_summaries(spark: SparkSession, t: Tables, first: str, last: str, folder: str) -> DataFrame:
     """Write ``<folder>/YYYY-MM.xml`` for each month, each the document the whole job writes
-    for that month; return per month the number of customer, new_product and store records."""
-    from spokeline.plans.xml_report import summary_fragments
-    from spokeline.sinks.xml_file import read_summary_records, write_fragments
+    for that month; return per month the number of customer, new_product and store records.
+
+    The three reports are computed for all months in one pass each, rendered on
+    the executors and written in one sorted, month-partitioned write.
+    """
+    from spokeline.functions.xml import sort_key
+    from spokeline.plans import xml_report as X
+    from spokeline.sinks.xml_file import write_ordered_text_per_file
 
     months = month_starts(first, last)
-    counts = None
+    customers = X.customer_xml(monthly_customer_brand_report(t, months), keep=["month"])
+    products = X.new_product_xml(monthly_new_products(t, first, last), keep=["month"])
+    stores = X.store_xml(monthly_store_activity_report(t, months), keep=["month"])
+    tags = []
     for m in months:
-        path = f"{folder.rstrip('/')}/{m.strftime('%Y-%m')}.xml"
-        write_fragments(summary_fragments(spark, t, month_period(m)), path)
-        records = read_summary_records(spark, path)
-        row = records.agg(
-            F.lit(m).alias("month"),
-            F.count(F.when(F.col("section") == "customer", 1)).cast("bigint").alias("customers"),
-            F.count(F.when(F.col("section") == "new_product", 1)).cast("bigint").alias("new_products"),
-            F.count(F.when(F.col("section") == "store", 1)).cast("bigint").alias("stores"),
-        )
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+        for section, xml in X.document_tags(month_period(m), compat=False):
+            tags.append((m, section, (None, None, None), xml))
+    tag_rows = spark.createDataFrame(
+        tags, "month date, section int, sort_key struct<id1:bigint,id2:bigint,text:string>, xml string"
+    )
+
+    def records(df, section, key):
+        return df.select("month", F.lit(section).cast("int").alias("section"), key.alias("sort_key"), "xml")
+
+    fragments = (
+        tag_rows.unionByName(records(customers, 4, sort_key(F.col("customer_id"), text=F.col("brand_name"))))
+        .unionByName(records(products, 7, sort_key(F.col("product_id"), text=F.col("store_name"))))
+        .unionByName(records(stores, 10, sort_key(F.col("store_id"), F.col("customer_id"))))
+        .withColumn("file_name", F.concat(F.date_format("month", "yyyy-MM"), F.lit(".xml")))
+    )
+    written = write_ordered_text_per_file(fragments, folder, "file_name", ["month", "section", "sort_key", "xml"])
+    lines = spark.read.text(written).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+    counted = lines.select(
+        F.to_date(F.concat(F.regexp_extract("file", r"(\d{4}-\d{2})\.xml$", 1), F.lit("-01"))).alias("month"),
+        F.col("line").startswith("<customer>").cast("int").alias("c"),
+        F.col("line").startswith("<new_product>").cast("int").alias("p"),
+        F.col("line").startswith("<store>").cast("int").alias("s"),
+    )
+    return counted.groupBy("month").agg(
+        F.sum("c").cast("bigint").alias("customers"),
+        F.sum("p").cast("bigint").alias("new_products"),
+        F.sum("s").cast("bigint").alias("stores"),
+    )
 
 
 def monthly_new_products(t: Tables, first: str, last: str) -> DataFrame:

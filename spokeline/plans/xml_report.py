@@ -49,7 +49,7 @@ def _address():
     )
 
 
-def customer_xml(report: DataFrame) -> DataFrame:
+def customer_xml(report: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One ``customer`` element per corrected customer report row, brand written out."""
     xml = element(
         "customer",
@@ -59,7 +59,7 @@ def customer_xml(report: DataFrame) -> DataFrame:
         leaf("order_value", exact_text(F.col("order_value"))),
         leaf("bicycles_purchased", exact_text(F.col("bicycles_purchased"))),
     )
-    return report.select("customer_id", "brand_name", xml.alias("xml"))
+    return report.select(*keep, "customer_id", "brand_name", xml.alias("xml"))
 
 
 def customer_xml_compat(report: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def customer_xml_compat(report: DataFrame) -> DataFrame:
     return report.select("brand_name", xml.alias("xml"))
 
 
-def new_product_xml(report: DataFrame) -> DataFrame:
+def new_product_xml(report: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One ``new_product`` element per new-product report row, with one ``store_sales`` child."""
     xml = element(
         "new_product",
@@ -83,7 +83,7 @@ def new_product_xml(report: DataFrame) -> DataFrame:
         leaf("category", F.col("category")),
         element("store_sales", leaf("store_name", F.col("store_name")), leaf("units_sold", exact_text(F.col("units_sold")))),
     )
-    return report.select("product_id", "store_name", xml.alias("xml"))
+    return report.select(*keep, "product_id", "store_name", xml.alias("xml"))
 
 
 def _store_children():
@@ -100,9 +100,9 @@ def _store_children():
     ]
 
 
-def store_xml(report: DataFrame) -> DataFrame:
+def store_xml(report: DataFrame, keep: list[str] = ()) -> DataFrame:
     """One wrapped ``store`` element per corrected store report row."""
-    return report.select("store_id", "customer_id", element("store", *_store_children()).alias("xml"))
+    return report.select(*keep, "store_id", "customer_id", element("store", *_store_children()).alias("xml"))
 
 
 def store_xml_compat(report: DataFrame) -> DataFrame:
@@ -125,14 +125,10 @@ def _records(df: DataFrame, section: int, key) -> DataFrame:
     return df.select(F.lit(section).cast("int").alias("section"), key.alias("sort_key"), "xml")
 
 
-def summary_fragments(spark: SparkSession, t: Tables, period: Period, compat: bool = False) -> DataFrame:
-    """All fragments of the activity summary for ``period``, in either layout."""
+def document_tags(period: Period, compat: bool = False) -> list[tuple[int, str]]:
+    """The fixed fragments of a document (declaration, root, time span, list tags) with their sections."""
     if compat:
-        customers = customer_xml_compat(customer_brand_report_compat(t, period))
-        products = new_product_xml(new_product_report(t, period, null_aware=True))
-        stores = store_xml_compat(store_activity_report_compat(t, period))
-        customer_key = sort_key(text=F.col("brand_name"))
-        tags = [
+        return [
             (0, DECLARATION),
             (1, "<activity_summary>"),
             (2, time_span_xml(period)),
@@ -143,27 +139,36 @@ def summary_fragments(spark: SparkSession, t: Tables, period: Period, compat: bo
             (11, "</store_list>"),
             (13, "</activity_summary>"),
         ]
+    return [
+        (0, DECLARATION),
+        (1, "<activity_summary>"),
+        (2, time_span_xml(period)),
+        (3, "<customer_list>"),
+        (5, "</customer_list>"),
+        (6, "<product_list>"),
+        (8, "</product_list>"),
+        (9, "<store_list>"),
+        (11, "</store_list>"),
+        (12, "</activity_summary>"),
+    ]
+
+
+def summary_fragments(spark: SparkSession, t: Tables, period: Period, compat: bool = False) -> DataFrame:
+    """All fragments of the activity summary for ``period``, in either layout."""
+    if compat:
+        customers = customer_xml_compat(customer_brand_report_compat(t, period))
+        products = new_product_xml(new_product_report(t, period, null_aware=True))
+        stores = store_xml_compat(store_activity_report_compat(t, period))
+        customer_key = sort_key(text=F.col("brand_name"))
         product_section = 12
     else:
         customers = customer_xml(customer_brand_report(t, period))
         products = new_product_xml(new_product_report(t, period))
         stores = store_xml(store_activity_report(t, period))
         customer_key = sort_key(F.col("customer_id"), text=F.col("brand_name"))
-        tags = [
-            (0, DECLARATION),
-            (1, "<activity_summary>"),
-            (2, time_span_xml(period)),
-            (3, "<customer_list>"),
-            (5, "</customer_list>"),
-            (6, "<product_list>"),
-            (8, "</product_list>"),
-            (9, "<store_list>"),
-            (11, "</store_list>"),
-            (12, "</activity_summary>"),
-        ]
         product_section = 7
     parts = [
-        _tags(spark, tags),
+        _tags(spark, document_tags(period, compat)),
         _records(customers, 4, customer_key),
         _records(products, product_section, sort_key(F.col("product_id"), text=F.col("store_name"))),
         _records(stores, 10, sort_key(F.col("store_id"), F.col("customer_id"))),
