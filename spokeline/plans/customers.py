@@ -25,13 +25,6 @@ def customer_profiles(t: Tables) -> DataFrame:
     return t.customers.select("customer_id", full_name().alias("full_name"), customer_address().alias("address"))
 
 
-def customer_brand_lines(t: Tables, period: Period) -> DataFrame:
-    """Lines of in-period orders of known customers with their brand: the rows the customer report sums."""
-    lines = period_lines(t, period, ("customer_id",)).where(F.col("customer_id").isNotNull())
-    lines = lines.join(t.customers.select("customer_id"), "customer_id", "left_semi")
-    return with_brand(lines.select("order_id", "item_id", "customer_id", "product_id", "quantity", "list_price"), t)
-
-
 def customer_brand_report(t: Tables, period: Period) -> DataFrame:
     """Per customer and brand: units bought and gross value of in-period orders.
 
