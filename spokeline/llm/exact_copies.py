@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.corpus import ROW, numbered
-from spokeline.llm.key_filter import FILTER_BITS, key_filter, matched
+from spokeline.llm.key_filter import FILTER_BITS, MATCHED, key_filter, matched
 from spokeline.operators.stored import store
 
 
@@ -48,17 +48,17 @@ def exact_copies(
     )
 
     def repeated(keys: DataFrame) -> DataFrame:
-        return keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        return keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
 
     by_length = texts.withColumn("key", F.octet_length("text").cast("bigint"))
     lengths = key_filter(repeated(by_length.select("key")), filter_bits)
-    by_prefix = matched(by_length, lengths, filter_bits).withColumn(
-        "key", F.when(F.col("matched"), F.xxhash64("key", F.substring("text", 1, prefix_chars)))
+    by_prefix = matched(by_length, F.col("key"), lengths, filter_bits).withColumn(
+        "key", F.when(F.col(MATCHED), F.xxhash64("key", F.substring("text", 1, prefix_chars)))
     )
-    prefixes = key_filter(repeated(by_prefix.where(F.col("matched")).select("key")), filter_bits)
+    prefixes = key_filter(repeated(by_prefix.where(MATCHED).select("key")), filter_bits)
     hashed = store(
-        matched(by_prefix.drop("matched"), prefixes, filter_bits).select(
-            "row", "id", F.when(F.col("matched"), F.unhex(F.sha2("text", 256))).alias("digest")
+        matched(by_prefix.drop(MATCHED), F.col("key"), prefixes, filter_bits).select(
+            "row", "id", F.when(F.col(MATCHED), F.unhex(F.sha2("text", 256))).alias("digest")
         ),
         "text-digests",
     ).rows

@@ -8,29 +8,40 @@ be false and must then be settled by the caller; a missing match never is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeline.llm.corpus import ROW, numbered
+
 FILTER_BITS = 1 << 27  # 16 MB when all of it is in use
+MATCHED = "_key_matched"
 
 
 def key_filter(keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """``(page, marks)``: the ``key`` column as set bits, in at most ``bits / 32768`` pages of 4 KB."""
-    place = F.pmod("key", F.lit(bits)) + 1
-    return keys.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks")
+    """The only column of ``keys`` as set bits, in at most ``bits / 32768`` pages of 4 KB."""
+    place = F.pmod(F.col(keys.columns[0]), F.lit(bits)) + 1
+    return keys.groupBy(F.bitmap_bucket_number(place).alias("_key_page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_key_marks")
     )
 
 
-def matched(rows: DataFrame, pages: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """``rows`` with ``matched``: whether the bit of their ``key`` is set; a null key has no match."""
-    place = F.pmod("key", F.lit(bits)) + 1
+def matched(rows: DataFrame, key: Column, pages: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` with ``MATCHED``: whether the bit of ``key`` is set; a null key has no match."""
+    place = F.pmod(key, F.lit(bits)) + 1
     position = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("marks", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    byte = F.conv(F.hex(F.substring("_key_marks", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
     is_set = F.getbit(byte, (position % 8).cast("int")) == 1
     return (
-        rows.withColumn("page", F.bitmap_bucket_number(place))
-        .join(F.broadcast(pages), "page", "left")
-        .withColumn("matched", F.coalesce(is_set, F.lit(False)))
-        .drop("page", "marks")
+        rows.withColumn("_key_page", F.bitmap_bucket_number(place))
+        .join(F.broadcast(pages), "_key_page", "left")
+        .withColumn(MATCHED, F.coalesce(is_set, F.lit(False)))
+        .drop("_key_page", "_key_marks")
     )
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose numbers are in the only column of ``dropped``; few kept texts are shuffled."""
+    dropped = dropped.select(F.col(dropped.columns[0]).alias(ROW))
+    marked = matched(numbered(docs), F.col(ROW), key_filter(dropped))
+    stay = marked.where(~F.col(MATCHED)).select(docs.columns)
+    return stay.union(marked.where(MATCHED).join(dropped, ROW, "left_anti").select(docs.columns))

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeline.llm.corpus import ROW, Remembered, numbered, slices
-from spokeline.llm.key_filter import key_filter, matched
+from spokeline.llm.key_filter import MATCHED, key_filter, matched
 from spokeline.operators.components import connected_components
 from spokeline.operators.stored import store
 
@@ -166,8 +166,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
 
     def only(column: str) -> DataFrame:
         """Texts that the pairs may need, so that the others aren't shuffled."""
-        wanted = key_filter(pairs.select(F.col(column).alias("key")))
-        return matched(texts.withColumn("key", F.col("row")), wanted).where("matched").select("row", "text")
+        return matched(texts, F.col("row"), key_filter(pairs.select(column))).where(MATCHED).select("row", "text")
 
     centres = only("centre").select(F.col("row").alias("centre"), F.col("text").alias("centre_text"))
     return pairs.join(only("row"), "row").join(centres, "centre").mapInArrow(run, "row bigint, centre bigint")
