@@ -70,6 +70,8 @@ def exact_copies(
         .groupBy("digest")
         .agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("group_size"))
     )
+    # Read from a table, the groups don't tie the join to their own partitioning, so a large one can be split.
+    groups = store(groups, "text-groups").rows
     shared = hashed.where(F.col("digest").isNotNull()).join(groups, "digest")
     alone = hashed.where(F.col("digest").isNull())
     return shared.select(
