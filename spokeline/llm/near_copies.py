@@ -241,7 +241,9 @@ def near_copies(
         )
     placed = filled.join(grouped.select("set_key", "component"), "set_key").select("row", "id", "n_shingles", "component")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
-    named = placed.join(placed.groupBy("component").agg(first), "component").select(
+    # Read from a table, the groups don't tie the join to their own partitioning, so a large one can be split.
+    firsts = store(placed.groupBy("component").agg(first), "first-rows").rows
+    named = placed.join(firsts, "component").select(
         "row", "id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept")
     )
     alone = signed.where(F.col("set_key").isNull())
