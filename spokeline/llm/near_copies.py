@@ -11,13 +11,16 @@ the connected components of the links.
    next one, no later visit can change it and the work stops.
 2. Documents with the same shingle set are one from here on.
 3. Signatures are cut into bands; documents that agree in a band share a bucket.
-4. In each bucket, every document is compared with a few centres, never with all
-   others. Signatures sort out pairs far below the threshold; all remaining links
-   are confirmed on the full sets.
-5. Buckets whose documents are all in one group are done. In the others, centres
-   that have been compared with the whole bucket leave it, and the next ones
-   follow, until no bucket is left. So every pair that shares a bucket is either
-   compared or already in one group.
+4. In each bucket, every document is compared with a centre, never with all others.
+   The centre is the document that shares most buckets with others: in a large
+   group of edited copies that is the text they were made from, and most copies
+   find their group at once. Signatures sort out pairs far below the threshold;
+   all remaining links are confirmed on the full sets.
+5. Buckets whose documents are all in one group are done. In the others, documents
+   of different groups are compared with each other in blocks of bounded size: a
+   task counts the shingles that two blocks share, as bits, and returns only the
+   pairs that reach the threshold. So every pair that shares a bucket is either
+   compared or already in one group, and no list of all pairs ever exists.
 
 With 30 bands of 5 registers a pair at similarity 0.8 shares no bucket with a
 probability of 7 in a million, and one at 0.9 practically never.
@@ -34,9 +37,10 @@ from spokeline.operators.components import connected_components
 from spokeline.operators.stored import store
 
 REGISTERS = 151  # a prime, so that any step visits all registers
+RANK_AT = 54  # a register holds the rank above this bit and the fraction below
 BANDS, BAND_ROWS = 30, 5
-CENTRES = (1, 8, 64)  # centres of a bucket in the first, second and each later round
-SURE = 0.25  # an estimate this far below the threshold is over seven standard errors away
+BLOCK = 400  # documents of a bucket that a task compares with as many others
+SURE = 0.16  # an estimate this far below the threshold is about five standard errors away
 
 _word_hashes: dict[str, Remembered] = {}
 
@@ -56,7 +60,7 @@ def shingle_set(text: bytes, shingle: int):
     import xxhash
 
     if not _word_hashes:
-        _word_hashes["words"] = Remembered(xxhash.xxh3_64_intdigest, 1_000_000)
+        _word_hashes["words"] = Remembered(xxhash.xxh3_64_intdigest, 300_000)
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
@@ -78,9 +82,9 @@ def signatures(elements, of, n_docs: int):
     first = (_mix(elements ^ np.uint64(0x9E3779B97F4A7C15)) % np.uint64(REGISTERS)).astype(np.int64)
     step = (one + _mix(elements ^ np.uint64(0xD1B54A32D192ED03)) % np.uint64(REGISTERS - 1)).astype(np.int64)
     for rank in range(REGISTERS):
-        fraction = _mix(elements + np.uint64(rank * 0x2545F4914F6CDD1D % 2**64)) >> np.uint64(8)
-        np.minimum.at(flat, of * REGISTERS + (first + rank * step) % REGISTERS, fraction | np.uint64(rank << 56))
-        open_sets = result.max(axis=1) >= np.uint64((rank + 1) << 56)
+        fraction = _mix(elements + np.uint64(rank * 0x2545F4914F6CDD1D % 2**64)) >> np.uint64(64 - RANK_AT)
+        np.minimum.at(flat, of * REGISTERS + (first + rank * step) % REGISTERS, fraction | np.uint64(rank << RANK_AT))
+        open_sets = result.max(axis=1) >= np.uint64((rank + 1) << RANK_AT)
         going = open_sets[of]
         if not going.any():
             break
@@ -172,16 +176,70 @@ def _linked(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> D
     return pairs.join(only("row"), "row").join(centres, "centre").mapInArrow(run, "row bigint, centre bigint")
 
 
-def _centres(members: DataFrame, most: int) -> DataFrame:
-    """``(bucket, centre, centre_group)``: the ``most`` first rows of each bucket."""
-    from pyspark.sql.window import Window
+def _centre_pairs(members: DataFrame) -> DataFrame:
+    """Each row of a bucket with the bucket's centre, the row with the most company."""
+    most = members.groupBy("bucket").agg(F.max(F.struct("company", "row")).alias("most"))
+    centres = store(most.select("bucket", F.col("most.row").alias("centre")), "centres").rows
+    pairs = members.join(centres, "bucket").where(F.col("row") != F.col("centre"))
+    return pairs.select(F.greatest("row", "centre").alias("row"), F.least("row", "centre").alias("centre")).distinct()
 
-    if most == 1:
-        first = members.groupBy("bucket").agg(F.min(F.struct("row", "component")).alias("first"))
-        return first.select("bucket", F.col("first.row").alias("centre"), F.col("first.component").alias("centre_group"))
-    place = F.row_number().over(Window.partitionBy("bucket").orderBy("row"))
-    first = members.withColumn("place", place).where(F.col("place") <= most)
-    return first.select("bucket", F.col("row").alias("centre"), F.col("component").alias("centre_group"))
+
+def shared_counts(sets: list):
+    """How many elements each two of the sorted ``sets`` share."""
+    import numpy as np
+
+    values, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    column = np.cumsum(times > 1) - 1  # elements of one set only don't matter
+    inner = times[place] > 1
+    of, place = of[inner], column[place[inner]]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    width = 1 << 16
+    for first in range(0, int((times > 1).sum()), width):
+        here = (place >= first) & (place < first + width)
+        present = np.zeros((len(sets), width), bool)
+        present[of[here], place[here] - first] = True
+        bits = np.packbits(present[:, : max(64, -(-int(place[here].max() - first + 1) // 64) * 64)], axis=1).view(np.uint64)
+        for k in range(len(sets)):
+            shared[k] += np.bitwise_count(bits & bits[k]).sum(axis=1, dtype=np.int64)
+    return shared
+
+
+def _block_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs of a bucket in different groups that reach the threshold, but for errors of 32-bit hashes."""
+
+    def sets(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for whole in batches:
+            for b in slices(whole, "text", 2 << 20):
+                found = [np.unique(shingle_set(t, shingle).astype(np.uint32)).tobytes() for t in b.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([b.column("row"), pa.array(found, pa.binary())], names=["row", "shingles"])
+
+    def compare(block):
+        import numpy as np
+        import pandas as pd
+
+        found = [np.frombuffer(s, np.uint32) for s in block["shingles"]]
+        sizes = np.array([len(s) for s in found])
+        both = shared_counts(found)
+        near = 100 * both >= (percent - 1) * (sizes[:, None] + sizes - both)
+        group, side, row = (block[c].to_numpy() for c in ("component", "block", "row"))
+        near &= (group[:, None] != group) & (row[:, None] > row)
+        if block["low"].iloc[0] != block["high"].iloc[0]:
+            near &= side[:, None] != side
+        a, b = np.nonzero(near)
+        return pd.DataFrame({"row": row[a], "centre": row[b]})
+
+    wanted = matched(texts, F.col("row"), key_filter(members.select("row"))).where(MATCHED).select("row", "text")
+    shingles = store(wanted.mapInArrow(sets, "row bigint, shingles binary"), "shingles").rows
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "bucket", "row", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    return dealt.join(shingles, "row").groupBy("bucket", "low", "high").applyInPandas(compare, "row bigint, centre bigint").distinct()
 
 
 def near_copies(
@@ -205,41 +263,25 @@ def near_copies(
     marks = store(distinct.select("row", "marks"), "signature-marks").rows
 
     buckets = distinct.select("row", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("bucket")
-    members = store(buckets.join(shared, "bucket").select("bucket", "row", F.col("row").alias("component")), "buckets")
-    links, groups, turn = None, None, 0
-    while not members.rows.isEmpty():
-        centres = _centres(members.rows, CENTRES[min(turn, len(CENTRES) - 1)])
-        pairs = (
-            members.rows.join(centres, "bucket")
-            .where((F.col("row") != F.col("centre")) & (F.col("component") != F.col("centre_group")))
-            .select(F.greatest("row", "centre").alias("row"), F.least("row", "centre").alias("centre"))
-            .distinct()
-        )
-        likely = store(_likely(pairs, marks, percent / 100), "likely-pairs").rows
-        found = store(_linked(likely, texts, shingle, percent), "links").rows
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        # The centres have met their whole bucket and leave; buckets within one group are done.
-        rest = (
-            members.rows.select("bucket", "row")
-            .join(centres.select("bucket", F.col("centre").alias("row")), ["bucket", "row"], "left_anti")
-            .join(groups.select(F.col("node").alias("row"), "component"), "row", "left")
-            .select("bucket", "row", F.coalesce("component", "row").alias("component"))
-        )
-        open_buckets = (
-            rest.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-        )
-        after = store(rest.join(open_buckets.select("bucket"), "bucket", "left_semi"), "buckets")
-        members.discard()
-        members, turn = after, turn + 1
-
-    grouped = sets.withColumn("component", F.col("first_row"))
-    if groups is not None:
-        grouped = sets.join(groups, F.col("first_row") == F.col("node"), "left").select(
-            "set_key", F.coalesce("component", "first_row").alias("component")
-        )
-    placed = filled.join(grouped.select("set_key", "component"), "set_key").select("row", "id", "n_shingles", "component")
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowded = store(buckets.join(shared, "bucket"), "shared-buckets").rows
+    company = store(crowded.groupBy("row").agg(F.sum("n").alias("company")), "company").rows
+    members = crowded.join(company, "row").select("bucket", "row", "company")
+    likely = store(_likely(_centre_pairs(members), marks, percent / 100), "likely-pairs").rows
+    groups = connected_components(_linked(likely, texts, shingle, percent))
+
+    placed = crowded.join(groups.select(F.col("node").alias("row"), "component"), "row", "left").select(
+        "bucket", "row", F.coalesce("component", "row").alias("component")
+    )
+    several = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
+    undecided = store(placed.join(several.select("bucket"), "bucket", "left_semi"), "undecided").rows
+    likely = store(_block_pairs(undecided, texts, shingle, percent), "likely-pairs").rows
+    groups = connected_components(_linked(likely, texts, shingle, percent).union(groups))
+
+    grouped = sets.join(groups, F.col("first_row") == F.col("node"), "left").select(
+        "set_key", F.coalesce("component", "first_row").alias("component")
+    )
+    placed = filled.join(grouped, "set_key").select("row", "id", "n_shingles", "component")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
     # Read from a table, the groups don't tie the join to their own partitioning, so a large one can be split.
     firsts = store(placed.groupBy("component").agg(first), "first-rows").rows

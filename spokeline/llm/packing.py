@@ -15,6 +15,9 @@ sequences part-filled; with 100,000 pieces they are a small fraction.
 
 from __future__ import annotations
 
+import os
+import re
+import struct
 import zlib
 
 from pyspark.sql import DataFrame
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 from spokeline.llm.corpus import ROW, numbered, slices
 from spokeline.operators.stored import store
 
+LETTER_AND_STOP = re.compile(rb"([a-z])([.,])")
+
 _encoders: dict[int, WordIds] = {}
 
 
@@ -31,38 +36,32 @@ class WordIds:
 
     The vocabulary drops white space and never joins what it separates, so a
     text's ids are those of its words. It also lower-cases, and starts a new
-    token between a letter and a full stop or comma; words are brought to that
-    form before they are encoded, so that fewer remain.
+    token between a letter and a full stop or comma; texts are brought to that
+    form first, so that fewer words remain.
     """
 
-    def __init__(self, vocabulary: bytes, limit: int = 1_000_000):
+    def __init__(self, vocabulary: bytes, limit: int = 700_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
-        self.limit, self.ids, self.plain = limit, {}, {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self.tokenizer, self.limit, self.ids = Tokenizer.from_str(vocabulary.decode()), limit, {}
 
     @staticmethod
-    def parts(word: bytes) -> tuple[bytes, ...]:
-        if b"<|" in word:  # may hold a special token, which counts only as it is written
-            return (word,)
-        word = word.lower()
-        stem = word.rstrip(b".,")
-        return (stem, word[len(stem):]) if stem != word and stem[-1:].isalpha() else (word,)
+    def words(text: bytes) -> list[bytes]:
+        if b"<|" not in text:  # else it may hold a special token, which counts only as it is written
+            text = LETTER_AND_STOP.sub(rb"\1 \2", text.lower())
+        return text.split()
 
     def learn(self, words: set[bytes]) -> None:
         new = words - self.ids.keys()
         if len(self.ids) + len(new) > self.limit:
-            self.ids, self.plain, new = {}, {}, words
-        split = {w: self.parts(w) for w in new}
-        unseen = list({p for parts in split.values() for p in parts} - self.plain.keys())
-        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in unseen], add_special_tokens=False)
-        for part, e in zip(unseen, encoded):
-            self.plain[part] = b"".join([i.to_bytes(4, "little") for i in e.ids])
-        for word, parts in split.items():
-            self.ids[word] = self.plain[parts[0]] if len(parts) == 1 else b"".join([self.plain[p] for p in parts])
+            self.ids, new = {}, words
+        new = list(new)
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.ids.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(new, encoded))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.split() for t in texts]
+        words = [self.words(t) for t in texts]
         self.learn(set().union(*words))
         return [b"".join(map(self.ids.__getitem__, w)) for w in words]
 
@@ -84,7 +83,7 @@ def token_pieces(
         if (key := hash(vocabulary)) not in _encoders:
             _encoders[key] = WordIds(vocabulary)
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", 2 << 20):
                 texts = [t or b"" for t in batch.column("text").to_pylist()]
                 of, piece, start, length, crc, ids = [], [], [], [], [], []
                 for k, tokens in enumerate(_encoders[key].encode(texts)):
