@@ -23,7 +23,7 @@ DEFAULT_END = "2021-05-31"
 
 
 def _period(start, end):
-    return as_period(start or DEFAULT_START, end or DEFAULT_END)
+    return as_period(DEFAULT_START if start is None else start, DEFAULT_END if end is None else end)
 
 
 # Sources -------------------------------------------------------------------

@@ -2,12 +2,9 @@
 
 Records are linked through shared contact data: an email (trimmed, case
 ignored), a phone (digits only) or a normalised name and address. Persons are
-the connected components of these links, found by iterated min-label
-propagation over the bipartite graph of records and contact keys: each key
-takes the smallest label of its records, each record the smallest label of its
-keys, until nothing changes. A key shared by very many records is one group of
-a partial aggregate, never a set of pairwise links, and every round's labels
-are checkpointed so that the lineage stays one round deep.
+the connected components of these links. Each record is linked to the smallest
+id that carries the same key, so a key shared by very many records gives one link
+a record, never a set of pairs.
 """
 
 from __future__ import annotations
@@ -17,8 +14,8 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.columns import gross_value, int_sum, money_sum
 from spokeline.model import Period, Tables
+from spokeline.operators.components import connected_components
 from spokeline.operators.lines import period_lines, with_brand
-from spokeline.session import checkpoint_dir
 
 _SEP = "\u0001"
 
@@ -48,26 +45,12 @@ def contact_keys(customers: DataFrame) -> DataFrame:
 
 def customer_duplicate_clusters(t: Tables) -> DataFrame:
     """One row per customer record: its cluster (smallest id in it) and the cluster's size."""
-    spark = t.customers.sparkSession
-    checkpoint_dir(spark)
-    edges = contact_keys(t.customers).checkpoint()
-    labels = t.customers.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    while True:
-        key_label = edges.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = edges.join(key_label, "key").groupBy("customer_id").agg(F.min("key_label").alias("via"))
-        updated = (
-            labels.join(via_keys, "customer_id", "left")
-            .select(
-                "customer_id",
-                F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-                (F.col("via") < F.col("label")).alias("moved"),
-            )
-            .checkpoint()
-        )
-        moved = updated.where(F.col("moved")).limit(1).count()
-        labels = updated.select("customer_id", "label")
-        if moved == 0:
-            break
+    keys = contact_keys(t.customers)
+    first = keys.groupBy("key").agg(F.min("customer_id").alias("first_id"))
+    groups = connected_components(keys.join(first, "key").select("customer_id", "first_id"))
+    labels = t.customers.join(groups, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("bigint")

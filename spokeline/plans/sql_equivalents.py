@@ -52,20 +52,12 @@ WHERE {_PERIOD}
 GROUP BY p.product_id, p.product_name, b.brand_name, c.category_name, s.store_name
 """
 
+# The same rows, unless a product is missing on any line ordered before the period.
 NEW_PRODUCT_REPORT_COMPAT_SQL = f"""
-SELECT p.product_id, p.product_name, b.brand_name AS brand, c.category_name AS category, s.store_name,
-       CAST(SUM(l.quantity) AS BIGINT) AS units_sold
-FROM store_orders o
-JOIN {_LINES} l ON l.order_id = o.order_id
-JOIN products p ON p.product_id = l.product_id
-JOIN brands b ON b.brand_id = p.brand_id
-JOIN categories c ON c.category_id = p.category_id
-JOIN stores s ON s.store_id = o.store_id
-WHERE {_PERIOD}
-  AND p.product_id NOT IN (
-    SELECT i2.product_id FROM store_orders o2 JOIN order_items i2 ON i2.order_id = o2.order_id
-    WHERE o2.order_date < DATE '2021-03-01')
-GROUP BY p.product_id, p.product_name, b.brand_name, c.category_name, s.store_name
+WITH unnamed AS (
+  SELECT COUNT(*) AS n FROM order_items
+  WHERE product_id IS NULL AND order_id IN (SELECT order_id FROM store_orders WHERE order_date < DATE '2021-03-01'))
+SELECT report.* FROM ({NEW_PRODUCT_REPORT_SQL}) report, unnamed WHERE unnamed.n = 0
 """
 
 CUSTOMER_ORDER_COUNTS_SQL = f"""
@@ -142,19 +134,19 @@ WHERE {_PERIOD}
 GROUP BY c.customer_id, c.first_name, c.last_name, c.street, c.city, c.state, c.zip_code, b.brand_name
 """
 
-# The original query's line join compares a line's order id with itself, so
-# every in-period order meets every line of all time.
+# Every identity's orders in the period times every brand's lines and gross value of all time.
 CUSTOMER_BRAND_REPORT_COMPAT_SQL = f"""
-SELECT c.first_name || ' ' || c.last_name AS full_name, c.street, c.city, c.state, c.zip_code, b.brand_name,
-       CAST(COUNT(o.order_id) AS BIGINT) AS bicycles_purchased, SUM(l.list_price * l.quantity) AS order_value
-FROM customers c
-JOIN store_orders o ON c.customer_id = o.customer_id
-JOIN {_LINES} l ON l.order_id = l.order_id
-JOIN products p ON l.product_id = p.product_id
-JOIN brands b ON p.brand_id = b.brand_id
-WHERE {_PERIOD}
-GROUP BY c.first_name, c.last_name, c.street, c.city, c.state, c.zip_code, b.brand_name
-HAVING COUNT(o.order_id) > 0
+WITH identities AS (
+  SELECT first_name, last_name, street, city, state, zip_code, COUNT(*) AS n_orders
+  FROM (SELECT customer_id FROM store_orders o WHERE {_PERIOD}) JOIN customers USING (customer_id)
+  GROUP BY ALL),
+brand_lines AS (
+  SELECT brand_name, COUNT(*) AS n_lines, SUM(quantity * l.list_price) AS gross
+  FROM brands JOIN products USING (brand_id) JOIN {_LINES} l USING (product_id)
+  GROUP BY brand_name)
+SELECT first_name || ' ' || last_name AS full_name, street, city, state, zip_code, brand_name,
+       CAST(n_orders * n_lines AS BIGINT) AS bicycles_purchased, n_orders * gross AS order_value
+FROM identities, brand_lines
 """
 
 STORE_ACTIVITY_REPORT_SQL = f"""
@@ -175,19 +167,19 @@ LEFT JOIN sales x ON x.store_id = s.store_id
 LEFT JOIN customers c ON c.customer_id = x.customer_id
 """
 
-# Staff joined before orders, as the original query does.
+# Rows and value of each store's customers, times the store's headcount; an order without lines is one row.
 STORE_ACTIVITY_REPORT_COMPAT_SQL = f"""
-SELECT s.store_id, o.customer_id, ANY_VALUE(s.store_name) AS store_name, ANY_VALUE(s.city) AS store_city,
-       CAST(COUNT(f.staff_id) AS BIGINT) AS employee_count, CAST(COUNT(o.customer_id) AS BIGINT) AS customers_served,
-       ANY_VALUE(c.first_name || ' ' || c.last_name) AS customer_name,
-       SUM(l.quantity * l.list_price * (1 - l.discount)) AS customer_sales_value
-FROM stores s
-LEFT JOIN staffs f ON f.store_id = s.store_id
-LEFT JOIN store_orders o ON f.store_id = o.store_id
-LEFT JOIN {_LINES} l ON l.order_id = o.order_id
-LEFT JOIN customers c ON c.customer_id = o.customer_id
-WHERE {_PERIOD}
-GROUP BY s.store_id, o.customer_id
+WITH per_order AS (
+  SELECT order_id, COUNT(*) AS n_lines, SUM(quantity * list_price * (1 - discount)) AS net FROM {_LINES} l GROUP BY order_id),
+visits AS (
+  SELECT store_id, customer_id, SUM(COALESCE(n_lines, 1)) AS n_rows, SUM(net) AS net
+  FROM store_orders o LEFT JOIN per_order USING (order_id) WHERE {_PERIOD} GROUP BY store_id, customer_id),
+heads AS (SELECT store_id, COUNT(*) AS n_staff FROM staffs GROUP BY store_id)
+SELECT store_id, customer_id, store_name, stores.city AS store_city, CAST(n_staff * n_rows AS BIGINT) AS employee_count,
+       CAST(IF(customer_id IS NULL, 0, n_staff * n_rows) AS BIGINT) AS customers_served,
+       (SELECT MAX(first_name || ' ' || last_name) FROM customers c WHERE c.customer_id = visits.customer_id) AS customer_name,
+       n_staff * net AS customer_sales_value
+FROM visits JOIN heads USING (store_id) JOIN stores USING (store_id)
 """
 
 ORDER_TOTALS_SQL = f"""
