@@ -23,7 +23,7 @@ from spokeline.operators.stored import store
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely toxic than not go."""
-    model = fit_severity(graded_documents(docs, read_table(spark, sf_dir, "labels"), 10_000))
+    model = fit_severity(graded_documents(docs, read_table(spark, sf_dir, "labels"), 5_000))
     scores = store(severity(docs, model).select("row", "p_toxic"), "severities").rows
     return without_rows(docs, scores.where("p_toxic > 0.5").select("row"))
 

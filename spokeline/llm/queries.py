@@ -78,7 +78,7 @@ def graded_documents(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(some), "doc_id").drop("doc_id")
 
 
-def toxicity_model(spark: SparkSession, root: str, most: int = 10_000) -> SeverityModel:
+def toxicity_model(spark: SparkSession, root: str, most: int = 5_000) -> SeverityModel:
     """Severity model of the labelled documents, fitted on at most ``most`` of them."""
     return fit_severity(graded_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"), most))
 
