@@ -91,3 +91,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_copies(none).count() == 0
     assert near_copies(none).count() == 0
+
+
+def test_near_copies_in_small_blocks(spark, monkeypatch):
+    """Buckets dealt into many blocks give the same groups."""
+    monkeypatch.setattr("spokeline.llm.near_copies.BLOCK", 2)
+    df, rows = given(spark, "made")
+    out = near_copies(df, shingle=4, percent=60).collect()
+    assert Counter((r.id, r.n_shingles, r.component_id) for r in out) == near_expected(rows, 4, 60)[0]
