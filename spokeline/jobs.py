@@ -172,10 +172,6 @@ def sales_per_staff(spark: SparkSession, root: str, start: str | None = None, en
     return ST.sales_per_staff(read_tables(spark, root), _period(start, end))
 
 
-def month_start(value: str) -> _dt.date:
-    return parse_day(value + "-01")
-
-
 # XML -------------------------------------------------------------------------
 
 def customer_xml(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -385,19 +381,33 @@ def late_order_headers(spark: SparkSession, root: str, work: str | None = None)
 
 # Daily loads -----------------------------------------------------------------
 
-def first_sale_dates_upsert(spark: SparkSession, root: str, state: str | None = None, daily_runs: int = 7) -> DataFrame:
-    """Backfill the first and last sale dates from all but the last days, then merge one load per day."""
+def _merge_loads(spark: SparkSession, root: str, state: str, merge, first: str | None, last: str | None) -> None:
+    """Merge the loads of the days ``first`` .. ``last``, by default all that the tables hold."""
+    from spokeline.plans.incremental import load_days
+
+    t = read_tables(spark, root)
+    days = load_days(t) if first is None or last is None else (first, last)
+    if days:
+        merge(t, state, days[0] if first is None else first, days[1] if last is None else last)
+
+
+def first_sale_dates_upsert(
+    spark: SparkSession, root: str, state: str | None = None, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Merge daily loads into the first and last sale date of each product; return the table."""
     from spokeline.plans import incremental as I
 
     s = state or _stream_work(spark, "first_sale_dates", None)
-    I.backfill_then_daily(read_tables(spark, root), s, I.first_sale_dates_merge, daily_runs)
+    _merge_loads(spark, root, s, I.first_sale_dates_merge, first, last)
     return I.first_sale_dates(spark, s)
 
 
-def incremental_store_customer_sales(spark: SparkSession, root: str, state: str | None = None, daily_runs: int = 7) -> DataFrame:
-    """Backfill net sales per store, customer and day, then merge one load per day."""
+def incremental_store_customer_sales(
+    spark: SparkSession, root: str, state: str | None = None, first: str | None = None, last: str | None = None
+) -> DataFrame:
+    """Merge daily loads into net sales per store, customer and order day; return the table."""
     from spokeline.plans import incremental as I
 
     s = state or _stream_work(spark, "store_customer_day_sales", None)
-    I.backfill_then_daily(read_tables(spark, root), s, I.store_customer_sales_merge, daily_runs)
+    _merge_loads(spark, root, s, I.store_customer_sales_merge, first, last)
     return I.store_customer_day_sales(spark, s)

@@ -1,211 +1,165 @@
 """Tables maintained by merging daily loads instead of rescanning history.
 
-A *load* holds the order and line rows whose ``loaded_at`` falls on given UTC
-days. A run merges one load (one day, or a range of days for a backfill) into a
-state folder::
-
-    <state>/arrived_orders/load_day=<d>   orders first seen in the load
-    <state>/arrived_lines/load_day=<d>    lines first seen in the load (earliest copy)
-    <state>/deltas/load_day=<d>           the load's change to the result table
-
-``d`` is the last day of the load. A run reads only state of loads before its
-first day and replaces only its own partitions, so rerunning a load writes the
-same rows again and changes nothing. A line counts once, in the run in which
-both it and its order have arrived; a line whose order has not arrived waits
-in ``arrived_lines`` until a later load brings the order. Earlier state is only
-probed by key ranges of the load's own order ids, which the Parquet scan turns
-into skipped files. The result table is the sum (or min and max) of the deltas
-per key: a small aggregate over few rows per key.
+A *load* holds the order and line rows whose ``loaded_at`` falls on one UTC day.
+Merging it appends to three tables of a state folder::
+
+    <state>/arrived_orders   orders, with the load day on which they were first seen
+    <state>/arrived_lines    lines, likewise (as their earliest copy)
+    <state>/deltas           what each load day changed in the result table
+
+Days are merged in order, one or many at a time: every row carries its own load day,
+so a backfill leaves the same rows as one run per day. Any day can be merged again,
+alone or with others, also after a run that stopped halfway: its arrivals are known by
+then, and its changes are the rows already there, which count once.
+
+A line counts on the day on which both it and its order have arrived; until then it
+waits in ``arrived_lines``. Earlier state is only probed by the range of the load's
+order ids, which the Parquet scan turns into skipped files. The result table is the
+sum (or min and max) of the deltas per key: a small aggregate over few rows per key.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeline.functions.columns import net_value
 from spokeline.model import Tables, parse_day
+from spokeline.operators.stored import path_exists
 
 LINE_KEY = ["order_id", "item_id"]
 
+ORDER_STATE = "order_id bigint, store_id bigint, customer_id bigint, order_date date, load_day date"
+LINE_STATE = (
+    "order_id bigint, item_id int, product_id bigint, quantity int, list_price decimal(10,2), "
+    "discount decimal(4,2), load_day date"
+)
+SALE_DATE_DELTAS = "product_id bigint, first_sale_date date, last_sale_date date, load_day date"
+SALES_DELTAS = (
+    "store_id bigint, customer_id bigint, order_date date, orders bigint, joined_rows bigint, "
+    "net_value decimal(38,4), load_day date"
+)
 
-def _day(c: str):
-    return F.to_date(F.col(c))
 
-
-def _read_state(spark: SparkSession, path: str, before: _dt.date, schema: str) -> DataFrame:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema + ", load_day date")
-    return df.where(F.col("load_day") < F.lit(before))
-
-
-def _write_partition(df: DataFrame, path: str, load_day: _dt.date) -> None:
-    df.withColumn("load_day", F.lit(load_day)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("load_day").parquet(path)
+def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Stored rows; none before the first run. A failing read is an error."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _in_range(df: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose order id lies within the min/max order id of ``ids``."""
     bounds = ids.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds["lo"] is None:
         return df.limit(0)
     return df.where(F.col("order_id").between(bounds["lo"], bounds["hi"]))
 
 
-ORDER_STATE = "order_id bigint, store_id bigint, customer_id bigint, order_date date"
-LINE_STATE = "order_id bigint, item_id int, product_id bigint, quantity int, list_price decimal(10,2), discount decimal(4,2)"
+def _arrive(rows: DataFrame, keys: list[str], path: str, schema: str, a: _dt.date, b: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Store what arrives on the days ``a`` .. ``b`` for the first time; return earlier arrivals and these."""
+    spark = rows.sparkSession
+    days = (F.col("loaded_at") >= F.lit(a).cast("timestamp")) & (
+        F.col("loaded_at") < F.lit(b + _dt.timedelta(days=1)).cast("timestamp")
+    )
+    stored = _read_state(spark, path, schema)
+    values = [c for c in stored.columns if c not in (*keys, "load_day")]
+    new = (
+        rows.where(days)
+        .groupBy(*keys)
+        .agg(*[F.min_by(c, "loaded_at").alias(c) for c in values], F.to_date(F.min("loaded_at")).alias("load_day"))
+    )
+    new.join(_in_range(stored, new).select(*keys), keys, "left_anti").write.mode("append").parquet(path)
+    stored = _read_state(spark, path, schema)
+    return stored.where(F.col("load_day") < F.lit(a)), stored.where(F.col("load_day").between(F.lit(a), F.lit(b)))
+
 
+class Merged(NamedTuple):
+    lines: DataFrame  # lines matched to their orders by this run; load_day is the day of the match
+    orders: DataFrame  # orders that arrived in this run
+    begun: DataFrame  # order_id of earlier orders that had lines before this run
 
-def merge_load(t: Tables, state: str, first_day: str | _dt.date, last_day: str | _dt.date | None = None):
-    """Merge the rows loaded on ``first_day`` .. ``last_day`` into the arrival state.
 
-    Writes the load's arrival partitions and returns ``(matched, new_orders,
-    prev_lines, known_orders)``: the lines matched to their orders for the
-    first time by this load (with the order columns and whether the order
-    itself arrived in it), the orders that arrived, the lines of earlier loads,
-    and the earlier orders within the load's order id range.
-    """
-    spark = t.store_orders.sparkSession
+def merge_load(t: Tables, state: str, first_day: str | _dt.date, last_day: str | _dt.date | None = None) -> Merged:
+    """Store the arrivals of the days ``first_day`` .. ``last_day`` and match lines to orders."""
     a = parse_day(first_day)
     b = parse_day(last_day) if last_day is not None else a
     if b < a:
         raise ValueError(f"reversed load range {a} .. {b}")
-    in_load = (_day("loaded_at") >= F.lit(a)) & (_day("loaded_at") <= F.lit(b))
+    old_orders, new_orders = _arrive(t.store_orders, ["order_id"], f"{state}/arrived_orders", ORDER_STATE, a, b)
+    old_lines, new_lines = _arrive(t.order_items, LINE_KEY, f"{state}/arrived_lines", LINE_STATE, a, b)
 
-    prev_orders = _read_state(spark, f"{state}/arrived_orders", a, ORDER_STATE)
-    prev_lines = _read_state(spark, f"{state}/arrived_lines", a, LINE_STATE)
+    known = _in_range(old_orders, new_lines)
+    waiting = _in_range(old_lines, new_orders)
 
-    load_orders = (
-        t.store_orders.where(in_load)
-        .groupBy("order_id")
-        .agg(*[F.min_by(c, "loaded_at").alias(c) for c in ("store_id", "customer_id", "order_date")])
-    )
-    load_orders = load_orders.join(_in_range(prev_orders, load_orders).select("order_id"), "order_id", "left_anti")
-    load_lines = (
-        t.order_items.where(in_load)
-        .groupBy(*LINE_KEY)
-        .agg(*[F.min_by(c, "loaded_at").alias(c) for c in ("product_id", "quantity", "list_price", "discount")])
-    )
-    load_lines = load_lines.join(_in_range(prev_lines, load_lines).select(*LINE_KEY), LINE_KEY, "left_anti")
-
-    _write_partition(load_orders, f"{state}/arrived_orders", b)
-    _write_partition(load_lines, f"{state}/arrived_lines", b)
-    new_orders = spark.read.parquet(f"{state}/arrived_orders").where(F.col("load_day") == F.lit(b)).drop("load_day")
-    new_lines = spark.read.parquet(f"{state}/arrived_lines").where(F.col("load_day") == F.lit(b)).drop("load_day")
-
-    known_orders = _in_range(prev_orders, new_lines).drop("load_day")
-    # New lines of orders seen before, new lines of new orders, and waiting lines of new orders.
-    a_part = new_lines.join(known_orders, "order_id").withColumn("order_is_new", F.lit(False))
-    b_part = new_lines.join(new_orders, "order_id").withColumn("order_is_new", F.lit(True))
-    c_part = _in_range(prev_lines, new_orders).drop("load_day").join(new_orders, "order_id").withColumn(
-        "order_is_new", F.lit(True)
-    )
-    return a_part.unionByName(b_part).unionByName(c_part), new_orders, prev_lines, known_orders
+    def match(lines: DataFrame, orders: DataFrame) -> DataFrame:
+        both = lines.withColumnRenamed("load_day", "line_day").join(orders, "order_id")
+        return both.withColumn("load_day", F.greatest("load_day", "line_day")).drop("line_day")
 
+    lines = match(new_lines, known.unionByName(new_orders)).unionByName(match(waiting, new_orders))
+    begun = _in_range(old_lines, new_lines).join(known.select("order_id"), "order_id", "left_semi")
+    return Merged(lines, new_orders, begun.select("order_id").distinct())
 
-def first_sale_dates_merge(t: Tables, state: str, first_day: str, last_day: str | None = None) -> None:
-    """Merge one load into the first and last sale dates per product."""
-    matched, _new_orders, _prev_lines, _known = merge_load(t, state, first_day, last_day)
-    delta = (
-        matched.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min("order_date").alias("first_sale_date"), F.max("order_date").alias("last_sale_date"))
+
+def first_sale_dates_merge(t: Tables, state: str, first_day: str | _dt.date, last_day: str | _dt.date | None = None) -> None:
+    """Merge loads into the first and last sale dates per product."""
+    sold = merge_load(t, state, first_day, last_day).lines.where(F.col("product_id").isNotNull())
+    delta = sold.groupBy("product_id", "load_day").agg(
+        F.min("order_date").alias("first_sale_date"), F.max("order_date").alias("last_sale_date")
     )
-    _write_partition(delta, f"{state}/deltas", parse_day(last_day or first_day))
+    delta.write.mode("append").parquet(f"{state}/deltas")
 
 
 def first_sale_dates(spark: SparkSession, state: str) -> DataFrame:
     """The maintained table: one row per product sold on a line whose order has arrived."""
     return (
-        spark.read.parquet(f"{state}/deltas")
+        _read_state(spark, f"{state}/deltas", SALE_DATE_DELTAS)
         .groupBy("product_id")
         .agg(F.min("first_sale_date").alias("first_sale_date"), F.max("last_sale_date").alias("last_sale_date"))
     )
 
 
-def store_customer_sales_merge(t: Tables, state: str, first_day: str, last_day: str | None = None) -> None:
-    """Merge one load into net sales per store, customer and order day.
+def store_customer_sales_merge(t: Tables, state: str, first_day: str | _dt.date, last_day: str | _dt.date | None = None) -> None:
+    """Merge loads into net sales per store, customer and order day.
 
-    ``joined_rows`` of an order is its line count, or 1 while it has none, so a
-    load adds ``max(before + new, 1) - max(before, 1)`` for an order seen before
-    and ``max(new, 1)`` for an order that arrives in it.
+    An order counts as one joined row when it arrives. Its lines add one row each,
+    less that first one on the day on which it gets its first lines.
     """
-    matched, new_orders, prev_lines, known_orders = merge_load(t, state, first_day, last_day)
-    per_order = matched.groupBy("order_id", "store_id", "customer_id", "order_date", "order_is_new").agg(
-        F.count(F.lit(1)).alias("new_lines"), F.sum(net_value()).alias("net")
-    )
-    # Orders arriving now count once even with no line yet; the order id alone
-    # keys the merge (a null customer id would not match itself).
-    arriving = new_orders.select(
-        "order_id",
-        F.col("store_id").alias("a_store_id"),
-        F.col("customer_id").alias("a_customer_id"),
-        F.col("order_date").alias("a_order_date"),
-    )
-    per_order = arriving.join(per_order, "order_id", "full").select(
-        "order_id",
-        F.coalesce("store_id", "a_store_id").alias("store_id"),
-        F.when(F.col("store_id").isNotNull() | F.col("order_is_new").isNotNull(), F.col("customer_id"))
-        .otherwise(F.col("a_customer_id"))
-        .alias("customer_id"),
-        F.coalesce("order_date", "a_order_date").alias("order_date"),
-        F.coalesce("order_is_new", F.lit(True)).alias("order_is_new"),
-        F.coalesce("new_lines", F.lit(0)).alias("new_lines"),
-        "net",
-    )
-    earlier = (
-        _in_range(prev_lines, known_orders)
-        .join(known_orders.select("order_id"), "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("before"))
-    )
-    per_order = per_order.join(earlier, "order_id", "left").fillna({"before": 0})
-    after = F.greatest(F.col("before") + F.col("new_lines"), F.lit(1))
-    joined_rows = F.when(F.col("order_is_new"), after).otherwise(after - F.greatest(F.col("before"), F.lit(1)))
-    delta = per_order.groupBy("store_id", "customer_id", "order_date").agg(
-        F.sum(F.col("order_is_new").cast("int")).cast("bigint").alias("orders"),
-        F.sum(joined_rows).cast("bigint").alias("joined_rows"),
+    merged = merge_load(t, state, first_day, last_day)
+    keys = ["load_day", "store_id", "customer_id", "order_date"]
+    per_order = merged.lines.groupBy("order_id", *keys).agg(F.count(F.lit(1)).alias("n"), F.sum(net_value()).alias("net"))
+    per_order = per_order.join(merged.begun.withColumn("begun", F.lit(True)), "order_id", "left")
+    first_lines = F.col("begun").isNull() & (F.col("load_day") == F.min("load_day").over(Window.partitionBy("order_id")))
+    changes = per_order.select(
+        *keys, F.lit(0).alias("orders"), (F.col("n") - first_lines.cast("int")).alias("joined_rows"), "net"
+    ).unionByName(merged.orders.select(*keys, F.lit(1).alias("orders"), F.lit(1).alias("joined_rows"), F.lit(None).alias("net")))
+    delta = changes.groupBy(*keys).agg(
+        F.sum("orders").alias("orders"),
+        F.sum("joined_rows").alias("joined_rows"),
         F.sum("net").cast("decimal(38,4)").alias("net_value"),
     )
-    _write_partition(delta, f"{state}/deltas", parse_day(last_day or first_day))
+    delta.write.mode("append").parquet(f"{state}/deltas")
 
 
 def store_customer_day_sales(spark: SparkSession, state: str) -> DataFrame:
     """The maintained table: one row per store, customer and order day with at least one order."""
     return (
-        spark.read.parquet(f"{state}/deltas")
+        _read_state(spark, f"{state}/deltas", SALES_DELTAS)
+        .distinct()  # a day merged again has its changes more than once
         .groupBy("store_id", "customer_id", "order_date")
         .agg(
-            F.sum("orders").cast("bigint").alias("orders"),
-            F.sum("joined_rows").cast("bigint").alias("joined_rows"),
+            F.sum("orders").alias("orders"),
+            F.sum("joined_rows").alias("joined_rows"),
             F.sum("net_value").cast("decimal(38,4)").alias("net_value"),
         )
-        .where(F.col("orders") > 0)
     )
 
 
-def load_days(t: Tables) -> tuple[_dt.date, _dt.date]:
-    """First and last UTC load day over both tables (one small aggregate each)."""
-    o = t.store_orders.agg(F.min(_day("loaded_at")), F.max(_day("loaded_at"))).first()
-    i = t.order_items.agg(F.min(_day("loaded_at")), F.max(_day("loaded_at"))).first()
-    return min(o[0], i[0]), max(o[1], i[1])
-
-
-def backfill_then_daily(t: Tables, state: str, merge, daily_runs: int = 7) -> None:
-    """Merge all history but the last ``daily_runs`` load days as one backfill load, then one run per day."""
-    first, last = load_days(t)
-    cut = last - _dt.timedelta(days=daily_runs)
-    if cut >= first:
-        merge(t, state, first, cut)
-        start = cut + _dt.timedelta(days=1)
-    else:
-        start = first
-    d = start
-    while d <= last:
-        merge(t, state, d)
-        d += _dt.timedelta(days=1)
+def load_days(t: Tables) -> tuple[_dt.date, _dt.date] | None:
+    """First and last UTC load day over both tables, or None if both are empty."""
+    loaded = t.store_orders.select("loaded_at").union(t.order_items.select("loaded_at"))
+    first, last = loaded.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
+    return (first, last) if first else None

@@ -1,6 +1,7 @@
 """Tables merged load by load (with a backfill, daily runs and a rerun) equal the batch result."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -57,13 +58,30 @@ def test_store_customer_day_sales(spark, scratch, data_set):
     assert_same_rows(got, duckdb_rows(root, STORE_CUSTOMER_DAY_SQL), data_set)
 
 
-def test_rerun_changes_nothing(spark, scratch):
-    root = f"{data_root()}/sf0.001"
-    t = read_tables(spark, root)
+@pytest.mark.parametrize(
+    "merge, table",
+    [(I.first_sale_dates_merge, I.first_sale_dates), (I.store_customer_sales_merge, I.store_customer_day_sales)],
+)
+def test_merging_a_day_again_changes_nothing(spark, scratch, merge, table):
+    """Whether the day came in a backfill or in a run of its own."""
+    t = read_tables(spark, f"{data_root()}/sf0.001")
     first, last = I.load_days(t)
     state = f"{scratch}/state"
-    I.store_customer_sales_merge(t, state, first, last - dt.timedelta(days=30))
-    I.store_customer_sales_merge(t, state, last - dt.timedelta(days=29), last)
-    before = I.store_customer_day_sales(spark, state).collect()
-    I.store_customer_sales_merge(t, state, last - dt.timedelta(days=29), last)
-    assert_same_rows(I.store_customer_day_sales(spark, state).collect(), before, "rerun")
+    merge(t, state, first, last - dt.timedelta(days=1))
+    merge(t, state, last)
+    before = table(spark, state).collect()
+    for day in (first, first + (last - first) // 2, last - dt.timedelta(days=1), last):
+        merge(t, state, day)
+    merge(t, state, last - dt.timedelta(days=40), last - dt.timedelta(days=20))
+    assert_same_rows(table(spark, state).collect(), before, "merged again")
+
+
+def test_unreadable_state_is_an_error(spark, scratch):
+    """A damaged state must not pass for a first run."""
+    t = read_tables(spark, f"{data_root()}/sf0.001")
+    first, _ = I.load_days(t)
+    os.makedirs(f"{scratch}/state/arrived_orders")
+    with open(f"{scratch}/state/arrived_orders/part-0.parquet", "w") as f:
+        f.write("deliberately damaged for this test")
+    with pytest.raises(Exception):
+        I.first_sale_dates_merge(t, f"{scratch}/state", first, first + dt.timedelta(days=400))
