@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.functions.columns import gross_value, net_value
+from spokeline.operators.stored import path_exists
 from spokeline.sources.files import declared_schema
 
 LINE_KEY = ["order_id", "item_id"]
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files ``<folder>/<table>*.parquet`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(declared_schema(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """``<folder>/<table>*.parquet``, files or folders of part files, as a stream with the declared schema."""
+    reader = spark.readStream.schema(declared_schema(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _run(query: StreamingQuery) -> None:
@@ -51,11 +52,8 @@ def _append_new_lines(output: str):
         first = batch.groupBy(*LINE_KEY).agg(
             *[F.min_by(c, "loaded_at").alias(c) for c in cols if c != "loaded_at"], F.min("loaded_at").alias("loaded_at")
         )
-        try:
-            done = spark.read.parquet(output).select(*LINE_KEY)
-        except Exception:
-            done = None
-        if done is not None:
+        if path_exists(spark, output):
+            done = spark.read.schema(batch.schema).parquet(output).select(*LINE_KEY)
             bounds = first.agg(F.min("order_id"), F.max("order_id")).first()
             if bounds[0] is None:
                 return
@@ -103,26 +101,30 @@ MATCHED_COLUMNS = [
 ]
 
 
-def matched_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def matched_lines_stream(
+    spark: SparkSession, source: str, first_copies: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Lines of the table ``first_copies``, which holds each once, joined to their orders."""
     orders = (
         table_stream(spark, source, "store_orders", max_files_per_trigger)
         .select("order_id", "store_id", "customer_id", "order_date", F.col("loaded_at").alias("order_loaded_at"))
         .dropDuplicates(["order_id"])
     )
-    lines = (
-        table_stream(spark, source, "order_items", max_files_per_trigger)
-        .select("order_id", "item_id", "product_id", "quantity", "list_price", "discount", "loaded_at")
-        .dropDuplicates(LINE_KEY)
-    )
+    lines = spark.readStream.schema(declared_schema("order_items")).parquet(first_copies)
     return lines.join(orders, "order_id").select(*MATCHED_COLUMNS)
 
 
 def start_matched_lines(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
-    """Run the matching stage until the sources are drained; the file sink appends each match once."""
+    """Run the matching stage until the sources are drained; the file sink appends each match once.
+
+    Copies of a line are removed first, so that the earliest one is matched.
+    """
+    first_copies = f"{output}_first_copies"
+    streaming_line_dedup(spark, source, first_copies, f"{checkpoint}_first_copies", max_files_per_trigger)
     q = (
-        matched_lines_stream(spark, source, max_files_per_trigger)
+        matched_lines_stream(spark, source, first_copies, max_files_per_trigger)
         .writeStream.format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
@@ -286,7 +288,7 @@ def late_order_headers(
         .start()
     )
     _run(q)
-    arrived = spark.read.schema(declared_schema("store_orders")).option("pathGlobFilter", "store_orders*.parquet").parquet(source)
+    arrived = spark.read.schema(declared_schema("store_orders")).parquet(f"{source}/store_orders*.parquet")
     first_arrival = arrived.groupBy("order_id").agg(F.min("loaded_at").alias("header_arrived_at"))
     return spark.read.parquet(output).join(first_arrival, "order_id", "left").select(
         "order_id", "item_id", "line_loaded_at", "header_arrived_at"

@@ -145,3 +145,16 @@ def test_late_order_headers(spark, scratch, source_root):
     settled = {(r[0], r[1]) for r in rows}
     assert settled <= {(r.order_id, r.item_id) for r in got_rows}
     assert_same_rows([r for r in got_rows if (r.order_id, r.item_id) in settled], rows, "late_order_headers")
+
+
+def test_tables_stored_as_folders_with_disagreeing_copies(spark, scratch):
+    """Part files hold the rows in any order; of copies of a line the earliest counts."""
+    root = f"{data_root()}/odd"
+    tables = read_tables(spark, root).by_name()
+    for name in ("store_orders", "order_items"):
+        tables[name].repartition(3).write.parquet(f"{scratch}/source/{name}.parquet")
+    got = SJ.streaming_store_daily_sales(spark, f"{scratch}/source", f"{scratch}/work")
+    first_copies = """SELECT * FROM order_items
+        QUALIFY row_number() OVER (PARTITION BY order_id, item_id ORDER BY loaded_at) = 1"""
+    expected = STORE_DAILY_SQL.replace("SELECT DISTINCT order_id, item_id, quantity, list_price, discount FROM order_items", first_copies)
+    assert_same_rows(got.collect(), duckdb_rows(root, expected), "folders")
