@@ -31,7 +31,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.corpus import ROW, Remembered, numbered, slices
+from spokeline.llm.corpus import ROW, numbered, runs, slices
 from spokeline.llm.key_filter import MATCHED, key_filter, matched
 from spokeline.operators.components import connected_components
 from spokeline.operators.stored import store
@@ -42,8 +42,6 @@ BANDS, BAND_ROWS = 30, 5
 BLOCK = 400  # documents of a bucket that a task compares with as many others
 SURE = 0.16  # an estimate this far below the threshold is about five standard errors away
 
-_word_hashes: dict[str, Remembered] = {}
-
 
 def _mix(x):
     """A well-spread 64-bit hash of 64-bit numbers."""
@@ -54,22 +52,31 @@ def _mix(x):
     return x ^ (x >> np.uint64(31))
 
 
+def distinct_sorted(values):
+    """``np.unique`` by sorting, which is faster for the short arrays of single documents."""
+    import numpy as np
+
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingle_set(text: bytes, shingle: int):
     """Sorted distinct 64-bit hashes of the text's shingles; fewer words make one shingle, no words none."""
     import numpy as np
     import xxhash
 
-    if not _word_hashes:
-        _word_hashes["words"] = Remembered(xxhash.xxh3_64_intdigest, 300_000)
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_word_hashes["words"].__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(shingle, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
-    for k in range(size):
-        total = _mix(total + hashes[k : len(words) - size + 1 + k])
-    return np.unique(total)
+    for k in range(size):  # a polynomial of the word hashes, so that their order counts
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += hashes[k : len(words) - size + 1 + k]
+    return distinct_sorted(_mix(total))
 
 
 def signatures(elements, of, n_docs: int):
@@ -214,23 +221,25 @@ def _block_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent: in
 
         for whole in batches:
             for b in slices(whole, "text", 2 << 20):
-                found = [np.unique(shingle_set(t, shingle).astype(np.uint32)).tobytes() for t in b.column("text").to_pylist()]
+                found = [distinct_sorted(shingle_set(t, shingle).astype(np.uint32)).tobytes() for t in b.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([b.column("row"), pa.array(found, pa.binary())], names=["row", "shingles"])
 
-    def compare(block):
+    def compare(batches):
         import numpy as np
-        import pandas as pd
-
-        found = [np.frombuffer(s, np.uint32) for s in block["shingles"]]
-        sizes = np.array([len(s) for s in found])
-        both = shared_counts(found)
-        near = 100 * both >= (percent - 1) * (sizes[:, None] + sizes - both)
-        group, side, row = (block[c].to_numpy() for c in ("component", "block", "row"))
-        near &= (group[:, None] != group) & (row[:, None] > row)
-        if block["low"].iloc[0] != block["high"].iloc[0]:
-            near &= side[:, None] != side
-        a, b = np.nonzero(near)
-        return pd.DataFrame({"row": row[a], "centre": row[b]})
+        import pyarrow as pa
+
+        for block in runs(batches, ["bucket", "low", "high"]):
+            found = [np.frombuffer(s, np.uint32) for s in block.column("shingles").to_pylist()]
+            sizes = np.array([len(s) for s in found])
+            both = shared_counts(found)
+            near = 100 * both >= (percent - 1) * (sizes[:, None] + sizes - both)
+            group, side, row = (block.column(c).to_numpy() for c in ("component", "block", "row"))
+            near &= (group[:, None] != group) & (row[:, None] > row)
+            if block.column("low")[0] != block.column("high")[0]:
+                near &= side[:, None] != side
+            a, b = np.nonzero(near)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(row[a]), pa.array(row[b])], names=["row", "centre"])
 
     wanted = matched(texts, F.col("row"), key_filter(members.select("row"))).where(MATCHED).select("row", "text")
     shingles = store(wanted.mapInArrow(sets, "row bigint, shingles binary"), "shingles").rows
@@ -239,7 +248,8 @@ def _block_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent: in
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "bucket", "row", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    return dealt.join(shingles, "row").groupBy("bucket", "low", "high").applyInPandas(compare, "row bigint, centre bigint").distinct()
+    blocks = dealt.join(shingles, "row").repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    return blocks.mapInArrow(compare, "row bigint, centre bigint").distinct()
 
 
 def near_copies(
