@@ -15,7 +15,6 @@ sequences part-filled; with 100,000 pieces they are a small fraction.
 
 from __future__ import annotations
 
-import os
 import re
 import struct
 import zlib
@@ -23,47 +22,48 @@ import zlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.corpus import ROW, numbered, slices
+from spokeline.llm.corpus import ROW, Remembered, numbered, slices
 from spokeline.operators.stored import store
 
 LETTER_AND_STOP = re.compile(rb"([a-z])([.,])")
+LATIN_WORD = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
 
 _encoders: dict[int, WordIds] = {}
 
 
 class WordIds:
-    """Token ids of words as little-endian 32-bit strings, each word encoded once per worker.
+    """Token ids of words as little-endian 32-bit strings, remembered by each worker.
 
     The vocabulary drops white space and never joins what it separates, so a
     text's ids are those of its words. It also lower-cases, and starts a new
     token between a letter and a full stop or comma; texts are brought to that
-    form first, so that fewer words remain.
+    form first, so that fewer words remain. A word of Latin letters is one unit to
+    the vocabulary, and each letter is normalised by itself: the merges are
+    applied to it directly, which costs a third of a full encoding.
     """
 
     def __init__(self, vocabulary: bytes, limit: int = 700_000):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer, self.limit, self.ids = Tokenizer.from_str(vocabulary.decode()), limit, {}
+        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
+        normal, units = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = filter(LATIN_WORD.fullmatch, map(chr, range(0x100)))
+        self.letters = str.maketrans({c: units(normal(c))[0][0] for c in letters})
+        self.merges = self.tokenizer.model
+        self.ids = Remembered(self.encode_word, limit)
+
+    def encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if LATIN_WORD.fullmatch(text):
+            ids = [t.id for t in self.merges.tokenize(text.translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    @staticmethod
-    def words(text: bytes) -> list[bytes]:
+    def encode(self, text: bytes) -> bytes:
         if b"<|" not in text:  # else it may hold a special token, which counts only as it is written
             text = LETTER_AND_STOP.sub(rb"\1 \2", text.lower())
-        return text.split()
-
-    def learn(self, words: set[bytes]) -> None:
-        new = words - self.ids.keys()
-        if len(self.ids) + len(new) > self.limit:
-            self.ids, new = {}, words
-        new = list(new)
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.ids.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(new, encoded))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [self.words(t) for t in texts]
-        self.learn(set().union(*words))
-        return [b"".join(map(self.ids.__getitem__, w)) for w in words]
+        return b"".join(map(self.ids.__getitem__, text.split()))
 
 
 def token_pieces(
@@ -86,7 +86,7 @@ def token_pieces(
             for batch in slices(whole, "text", 2 << 20):
                 texts = [t or b"" for t in batch.column("text").to_pylist()]
                 of, piece, start, length, crc, ids = [], [], [], [], [], []
-                for k, tokens in enumerate(_encoders[key].encode(texts)):
+                for k, tokens in enumerate(map(_encoders[key].encode, texts)):
                     tokens += end
                     for n, at in enumerate(range(0, len(tokens), 4 * capacity)):
                         part = tokens[at : at + 4 * capacity]

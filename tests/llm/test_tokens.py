@@ -12,6 +12,7 @@ from spokeline.llm.packing import pack_documents, sum_of_squares_places
 from spokeline.llm.token_counts import token_counts
 
 TRICKY = ["<|endoftext|> a<|endoftext|>b <|ENDOFTEXT|>.", "</s> x </s>", "  a  b ", "▁a ▁ b▁", "it's O'RE, ΑΣ. x́. É.,", "a\x1cb\x85c"]
+TRICKY += ["ÉCOLE Straße naïve ÿ Ÿ ÷ × ß µ ª l'été", "İi À́b a\u0300 ñ̃ Ǆ éa3é ÀB'S"]
 
 
 def rows():
