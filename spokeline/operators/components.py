@@ -39,6 +39,13 @@ def _smaller_to_smallest(links: DataFrame) -> DataFrame:
     return moved.union(least.select("node", F.col("least").alias("near"))).distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node has one link and no node links to it."""
+    ends = links.select(F.col("node").alias("end"), F.lit(1).alias("own")).union(links.select("near", F.lit(0)))
+    ends = ends.groupBy("end").agg(F.count(F.lit(1)).alias("links"), F.sum("own").alias("own"))
+    return ends.agg(F.count_if((F.col("own") > 0) & (F.col("links") > 1))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every linked node but the smallest of its component.
 
@@ -50,15 +57,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = store(
         links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct(), "links"
     )
-    mark = None
-    while True:
-        # Unchanged links are stars; their count and hash sum tell two rounds apart.
-        seen = state.rows.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))
-        ).first()
-        if seen == mark or seen[0] == 0:
-            return state.rows.select("node", F.col("near").alias("component"))
-        mark = seen
+    while not _only_stars(state.rows):
         after = store(_smaller_to_smallest(_larger_to_smallest(state.rows)), "links")
         state.discard()
         state = after
+    return state.rows.select("node", F.col("near").alias("component"))

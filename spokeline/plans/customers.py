@@ -74,13 +74,17 @@ def brand_line_totals(t: Tables) -> DataFrame:
     Lines need not belong to a known order; product and brand match by id.
     """
     lines = distinct_lines(t.order_items.select("order_id", "item_id", "product_id", "quantity", "list_price", "loaded_at"))
+    # One row per product meets the catalogue, however often the product was sold.
+    products = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum(gross_value()).alias("gross")
+    )
     return (
-        with_brand(lines, t)
+        with_brand(products, t)
         .groupBy("brand_name")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("line_count"),
+            F.sum("lines").cast("bigint").alias("line_count"),
             int_sum("quantity").alias("units"),
-            money_sum(gross_value(), 2).alias("gross_value"),
+            money_sum(F.col("gross"), 2).alias("gross_value"),
         )
     )
 
@@ -95,7 +99,7 @@ def customer_brand_report_compat(t: Tables, period: Period) -> DataFrame:
     """
     groups = customer_order_counts(t, period).select(*IDENTITY, F.col("order_count").alias("n_orders"))
     brands = brand_line_totals(t).where(F.col("line_count") > 0)
-    pairs = groups.crossJoin(brands)
+    pairs = groups.crossJoin(F.broadcast(brands))  # a row per brand name, which sales don't add to
     return pairs.select(
         full_name().alias("full_name"),
         *ADDRESS,

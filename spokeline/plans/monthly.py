@@ -28,18 +28,16 @@ def monthly_store_activity_report(t: Tables, months: list) -> DataFrame:
         .groupBy("store_id", "customer_id", "month")
         .agg(money_sum(net_value(), 4).alias("customer_sales_value"))
     )
-    served = sales.groupBy("store_id", "month").agg(F.count("customer_id").alias("served"))
+    served = orders.groupBy("store_id", "month").agg(F.count_distinct("customer_id").alias("served"))
     heads = t.staffs.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(F.count(F.lit(1)).alias("heads"))
     grid = t.stores.select(
         "store_id", "store_name", F.col("city").alias("store_city"), F.explode(F.array(*[F.lit(m) for m in months])).alias("month")
     )
     names = t.customers.select("customer_id", full_name().alias("customer_name"))
-    report = (
-        grid.join(heads, "store_id", "left")
-        .join(served, ["store_id", "month"], "left")
-        .join(sales, ["store_id", "month"], "left")
-        .join(names, "customer_id", "left")
-    )
+    grid = grid.join(heads, "store_id", "left").join(served, ["store_id", "month"], "left")
+    idle = grid.where(F.col("served").isNull())
+    rows = sales.join(grid, ["store_id", "month"]).unionByName(idle, allowMissingColumns=True)
+    report = rows.join(names, "customer_id", "left")
     return report.select(
         "month",
         "store_id",

@@ -62,7 +62,7 @@ def clean_order_lines(t: Tables, folder: str) -> DataFrame:
     lines = classified_lines(t).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
-    lines.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(folder)
     spark = t.order_items.sparkSession
     return spark.read.parquet(folder).drop("outcome")
 
