@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW = "_corpus_row"
+FILE_ROW_BITS = 36  # of a row number; the bits above tell the file
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,11 +20,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a unique row number, so that repeated or missing ids keep their rows apart.
 
-    The number follows from the place of a row in its input split, so reading
-    the same files again gives each row the same number. ``df`` must come
-    straight from files (or another source with a fixed row order).
+    The number is made of the Parquet file's place among the table's files and
+    the row's place in its file. However the files are split into tasks, and
+    whenever they are read again, each row keeps its number. ``df`` must come
+    straight from Parquet files to have this; rows of other sources are numbered
+    by their partition and their place in it.
     """
-    return df.withColumn(ROW, F.monotonically_increasing_id())
+    # Row metadata writes file:/a where the list of files has file:///a.
+    files = [re.sub(r"^([^/:]+):///", r"\1:/", f) for f in sorted(df.inputFiles())]
+    if not files:
+        return df.withColumn(ROW, F.monotonically_increasing_id())
+    import pyarrow as pa
+
+    places = df.sparkSession.createDataFrame(pa.table({"_file": files, "_file_place": range(len(files))}))
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(ROW))
+    placed = placed.join(F.broadcast(places), "_file", "left")
+    place = F.coalesce("_file_place", F.raise_error(F.concat(F.lit("not among the files of the table: "), "_file")).cast("bigint"))
+    return placed.select(*df.columns, (F.shiftleft(place, FILE_ROW_BITS) + F.col(ROW)).alias(ROW))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
