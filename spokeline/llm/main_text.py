@@ -1,9 +1,10 @@
 """The main text of web pages, by the distribution of text over their lines.
 
 Markup is stripped so that each block of a page is a line. Text lengths are summed
-over a sliding window of lines; the main text begins where the sum surges past a
-threshold and ends where it dives below it, and everything between stays, short
-lines too. Text of links doesn't count as length.
+over a sliding window of lines; the main text begins where the sum first surges past
+a threshold and ends where it last dives below it. Text of links doesn't count as
+length. All text between stays, and so do short lines right before and after it, such
+as a title, a list or a closing sentence; only runs of links are left out.
 
 What the markup itself says comes first: menus, page headers and footers, sidebars,
 notices, adverts, forms and reader comments are left out by their tags, roles and
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,21 +68,27 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     held: list[tuple[str, bool, bool]] = []  # open holders: tag, left out, in an article
     out = article = False
     parts: list[str] = []
-    linked, link_depth, at = 0, 0, 0
+    unlinked: list[str] = []
+    link_depth, at = 0, 0
 
     def end_line():
-        nonlocal parts, linked
+        nonlocal parts, unlinked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), article))
-        parts, linked = [], 0
+            length = len(text)
+            if len(unlinked) < len(parts):
+                rest = " ".join(html.unescape("".join(unlinked)).split())
+                length = len(rest) if any(map(str.isalnum, rest)) else 0  # else it only separates links
+            lines.append((text, length, article))
+        parts, unlinked = [], []
 
     while at < len(page):
         m = MARKUP.search(page, at)
         text = page[at : m.start() if m else len(page)]
         if text and not out:
             parts.append(text)
-            linked += len(text) if link_depth else 0
+            if not link_depth:
+                unlinked.append(text)
         if not m:
             break
         at, tag = m.end(), (m[2] or "").lower()
@@ -92,6 +100,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             link_depth = 0
         elif tag == "br":
             parts.append(" ")
+            unlinked.append(" ")
         elif tag == "a":
             link_depth = 0 if closes else 1
         if tag in RAW and not closes:
@@ -115,19 +124,25 @@ def main_text(page: str) -> str:
     if any(marked for _, _, marked in lines):
         lines = [line for line in lines if line[2]]
     weights = [length + SURGE * marked for _, length, marked in lines]
-    sums = [sum(weights[k : k + WINDOW]) for k in range(len(lines))]
-    stretches, start = [], None
-    for k, total in enumerate([*sums, 0]):
-        if start is None and total >= SURGE and weights[k]:
-            start = k
-        elif start is not None and total < SURGE:
-            # The window still reached the last long line from here: short ones right after it belong to the text.
-            stretches.append((sum(weights[start:k]), start, k))
-            start = None
-    if not stretches:  # a page of a few words
+    surges = [k for k in range(len(lines)) if sum(weights[k : k + WINDOW]) >= SURGE]
+    if not surges:  # a page of a few words
         return "\n".join(text for text, length, _ in lines if length)
-    most = max(stretches)[0]
-    return "\n".join(text for total, a, b in stretches if 4 * total >= most for text, _, _ in lines[a:b])
+    first, last = surges[0], min(surges[-1] + WINDOW, len(lines)) - 1
+    # The outer windows may reach over links; short lines that adjoin the text belong to it.
+    while not weights[first]:
+        first += 1
+    while not weights[last]:
+        last -= 1
+    while first and weights[first - 1]:
+        first -= 1
+    while last + 1 < len(lines) and weights[last + 1]:
+        last += 1
+    kept: list[str] = []
+    for has_text, run in groupby(range(first, last + 1), lambda k: weights[k] > 0):
+        texts = [lines[k][0] for k in run]
+        if has_text or len(texts) < WINDOW:  # more links in a row are a menu
+            kept += texts
+    return "\n".join(kept)
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -30,6 +30,21 @@ def test_unmarked_page_takes_the_surge():
     assert main_text(page) == f"{LONG}\nShort.\n{LONG}"
 
 
+def test_unmarked_page_keeps_short_lines_and_sections():
+    menu = "".join(f'<div><a href="/{k}">Section {k}</a> | </div>' for k in range(9))
+    items = [f"Item {k}" for k in range(8)]
+    last = ["More", LONG, "The end."]
+
+    def blocks(lines):
+        return "".join(f"<p>{line}</p>" for line in lines)
+
+    story = ["Title", *[LONG] * 9, *items, LONG, "Closing words."]
+    assert main_text(menu + blocks(story) + menu) == "\n".join(story)
+    assert main_text(menu + blocks(story)) == "\n".join(story)
+    assert main_text(menu + blocks(story) + menu + blocks(last) + menu) == "\n".join(story + last)
+    assert main_text(menu + blocks([LONG, *items]) + menu) == "\n".join([LONG, *items])
+
+
 @pytest.mark.parametrize("page", ["", "   ", "<", "<p", "<p>a<", "<!--", "<script>x", "</div></p>", "<div " * 500, '<p class="x>y'])
 def test_broken_pages(page):
     assert main_text(page) in ("", "a<", "<", "y")
