@@ -16,15 +16,17 @@ rerun of a batch after a failure rewrites the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokeline.functions.columns import gross_value, net_value
-from spokeline.operators.stored import path_exists
+from spokeline.operators.stored import path_exists, store
 from spokeline.sources.files import declared_schema
 
 LINE_KEY = ["order_id", "item_id"]
+ARRIVAL = "is_header boolean, order_id bigint, item_id int, loaded_at timestamp"
+LATE_LINE = "order_id bigint, item_id int, line_loaded_at timestamp"
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -211,7 +213,7 @@ def streaming_customer_brand_totals(
     return spark.read.parquet(output)
 
 
-def _append_alerts(log: str):
+def _append_batch(log: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         # One log partition per micro-batch; a replayed batch replaces its own partition.
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
@@ -235,7 +237,7 @@ def streaming_new_product_alerts(spark: SparkSession, source: str, work: str, ma
     log = f"{work}/new_product_alert_log"
     q = (
         alerts.writeStream.outputMode("update")
-        .foreachBatch(_append_alerts(log))
+        .foreachBatch(_append_batch(log))
         .option("checkpointLocation", f"{work}/_checkpoints/new_product_alerts")
         .trigger(availableNow=True)
         .start()
@@ -250,46 +252,61 @@ def current_alerts(log: DataFrame) -> DataFrame:
     return best.select("product_id", F.col("b.first_sale_date").alias("first_sale_date"), F.col("b.first_store_id").alias("first_store_id"))
 
 
+def _late_lines(arrivals: DataFrame, wait: Column) -> DataFrame:
+    """Each line, by its earliest copy, whose order has no header loaded within ``wait`` of it."""
+    lines = arrivals.where("not is_header").groupBy(*LINE_KEY).agg(F.min("loaded_at").alias("line_loaded_at"))
+    headers = arrivals.where("is_header").groupBy("order_id").agg(F.min("loaded_at").alias("header_arrived_at"))
+    in_time = F.coalesce(F.col("header_arrived_at") <= F.col("line_loaded_at") + wait, F.lit(False))
+    return lines.join(headers, "order_id", "left").where(~in_time).select(*LINE_KEY, "line_loaded_at", "header_arrived_at")
+
+
+def _log_late_lines(arrived: str, log: str, wait: Column):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _append_batch(arrived)(batch, batch_id)
+        arrivals = spark.read.schema(f"{ARRIVAL}, batch_id bigint").parquet(arrived)
+        # A wait has ended once both streams have come past its end.
+        latest = [F.max(F.when(F.col("is_header") == kind, F.col("loaded_at"))) for kind in (True, False)]
+        reached = arrivals.agg(F.when(latest[0] < latest[1], latest[0]).otherwise(latest[1]).alias("reached"))
+        late = _late_lines(arrivals, wait).drop("header_arrived_at").join(F.broadcast(reached), F.col("line_loaded_at") + wait < F.col("reached"))
+        late = late.drop("reached")
+        if path_exists(spark, log):
+            # A replayed batch replaces its own flags, so only those of earlier batches count as logged.
+            logged = spark.read.schema(f"{LATE_LINE}, batch_id bigint").parquet(log).where(F.col("batch_id") < batch_id)
+            same = [late[c].eqNullSafe(logged[c]) for c in LINE_KEY]
+            late = late.join(logged, same, "left_anti")
+        # Written elsewhere first: the flags are read from the log that they are added to.
+        _append_batch(log)(store(late, "late-lines").rows, batch_id)
+
+    return handle
+
+
 def late_order_headers(
     spark: SparkSession, source: str, work: str, wait_days: int = 3, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Flag lines whose order header has not arrived within ``wait_days`` of the line.
 
-    A time-bounded left outer stream-stream join: a line is emitted unmatched
-    once the orders' watermark passes its load time plus the wait. Both
-    streams arrive in load order, so a small watermark delay suffices. The
-    flags are appended once each by the file sink; the returned table adds when
-    (if ever) the header arrived later.
+    Lines and headers are kept in a table as they arrive, and flags follow from
+    all of it, so rows may come in any order and however late. Each micro-batch
+    logs the lines whose wait has ended by then. The returned table holds the
+    flags as they stand once the sources are drained: waits that are still
+    running end there, a flag goes if a header loaded in time came in after it,
+    and it is told when (if ever) the header arrived later.
     """
-    lines = (
-        table_stream(spark, source, "order_items", max_files_per_trigger)
-        .select("order_id", "item_id", F.col("loaded_at").alias("line_loaded_at"))
-        .withWatermark("line_loaded_at", "1 hour")
-        .dropDuplicates(LINE_KEY)
+    lines = table_stream(spark, source, "order_items", max_files_per_trigger).select(
+        F.lit(False).alias("is_header"), "order_id", "item_id", "loaded_at"
     )
-    orders = (
-        table_stream(spark, source, "store_orders", max_files_per_trigger)
-        .select(F.col("order_id").alias("header_order_id"), F.col("loaded_at").alias("header_loaded_at"))
-        .withWatermark("header_loaded_at", "1 hour")
-    )
-    cond = (F.col("order_id") == F.col("header_order_id")) & (
-        F.col("header_loaded_at") <= F.col("line_loaded_at") + F.expr(f"INTERVAL {int(wait_days)} DAYS")
-    )
-    flags = lines.join(orders, cond, "leftOuter").where(F.col("header_order_id").isNull()).select(
-        "order_id", "item_id", "line_loaded_at"
+    headers = table_stream(spark, source, "store_orders", max_files_per_trigger).select(
+        F.lit(True).alias("is_header"), "order_id", F.lit(None).cast("int").alias("item_id"), "loaded_at"
     )
-    output = f"{work}/late_order_flags"
+    wait = F.expr(f"INTERVAL {int(wait_days)} DAYS")
+    arrived = f"{work}/order_arrivals"
     q = (
-        flags.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", f"{work}/_checkpoints/late_order_headers")
-        .outputMode("append")
+        lines.unionByName(headers)
+        .writeStream.foreachBatch(_log_late_lines(arrived, f"{work}/late_order_log", wait))
+        .option("checkpointLocation", f"{work}/_checkpoints/order_arrivals")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    arrived = spark.read.schema(declared_schema("store_orders")).parquet(f"{source}/store_orders*.parquet")
-    first_arrival = arrived.groupBy("order_id").agg(F.min("loaded_at").alias("header_arrived_at"))
-    return spark.read.parquet(output).join(first_arrival, "order_id", "left").select(
-        "order_id", "item_id", "line_loaded_at", "header_arrived_at"
-    )
+    return _late_lines(spark.read.schema(ARRIVAL).parquet(arrived), wait)

@@ -2,6 +2,7 @@
 midway, end with the same tables as batch computations over all rows."""
 
 import os
+import shutil
 
 import duckdb
 import pyarrow.parquet as pq
@@ -127,24 +128,34 @@ def test_customer_brand_totals_after_restart(spark, scratch, source_root):
     assert_same_rows(got.collect(), expected, "customer_brand_totals")
 
 
+LATE_LINES_SQL = """
+WITH l AS (SELECT order_id, item_id, MIN(loaded_at) AS t FROM order_items GROUP BY ALL)
+SELECT l.order_id, l.item_id, l.t, (SELECT MIN(o.loaded_at) FROM store_orders o WHERE o.order_id = l.order_id) AS arrived
+FROM l
+WHERE NOT EXISTS (SELECT 1 FROM store_orders o WHERE o.order_id = l.order_id AND o.loaded_at <= l.t + INTERVAL 3 DAY)
+"""
+
+
 def test_late_order_headers(spark, scratch, source_root):
     src = f"{scratch}/source"
     split_by_load_time(source_root, src)
     got = SJ.late_order_headers(spark, src, f"{scratch}/work", max_files_per_trigger=2)
-    rows = duckdb_rows(
-        source_root,
-        """WITH l AS (SELECT order_id, item_id, MIN(loaded_at) AS t FROM order_items GROUP BY ALL),
-           last AS (SELECT LEAST((SELECT MAX(loaded_at) FROM order_items), (SELECT MAX(loaded_at) FROM store_orders)) AS m)
-           SELECT l.order_id, l.item_id, l.t,
-                  (SELECT MIN(o.loaded_at) FROM store_orders o WHERE o.order_id = l.order_id) AS arrived
-           FROM l, last
-           WHERE NOT EXISTS (SELECT 1 FROM store_orders o WHERE o.order_id = l.order_id AND o.loaded_at <= l.t + INTERVAL 3 DAY)
-             AND l.t + INTERVAL 3 DAY + INTERVAL 1 HOUR < last.m""",
-    )
-    got_rows = [r for r in got.collect()]
-    settled = {(r[0], r[1]) for r in rows}
-    assert settled <= {(r.order_id, r.item_id) for r in got_rows}
-    assert_same_rows([r for r in got_rows if (r.order_id, r.item_id) in settled], rows, "late_order_headers")
+    assert_same_rows(got.collect(), duckdb_rows(source_root, LATE_LINES_SQL), "late_order_headers")
+    ended = """ AND l.t + INTERVAL 3 DAY <
+        LEAST((SELECT MAX(loaded_at) FROM order_items), (SELECT MAX(loaded_at) FROM store_orders))"""
+    logged = spark.read.parquet(f"{scratch}/work/late_order_log").select("order_id", "item_id", "line_loaded_at")
+    assert_same_rows(logged.collect(), [r[:3] for r in duckdb_rows(source_root, LATE_LINES_SQL + ended)], "late_order_log")
+
+
+def test_late_order_headers_with_older_files_last(spark, scratch, source_root):
+    split_by_load_time(source_root, f"{scratch}/all")
+    os.makedirs(f"{scratch}/source")
+    for chunks in (range(CHUNKS // 2, CHUNKS), range(CHUNKS // 2)):
+        for k in chunks:
+            for t in ("store_orders", "order_items"):
+                shutil.copy(f"{scratch}/all/{t}-{k:03d}.parquet", f"{scratch}/source")
+        got = SJ.late_order_headers(spark, f"{scratch}/source", f"{scratch}/work", max_files_per_trigger=2)
+    assert_same_rows(got.collect(), duckdb_rows(source_root, LATE_LINES_SQL), "late_order_headers")
 
 
 def test_tables_stored_as_folders_with_disagreeing_copies(spark, scratch):
