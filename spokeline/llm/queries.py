@@ -70,12 +70,14 @@ def graded_documents(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame
     """``(text, grade)`` of up to ``most`` labelled documents, picked by a hash of their ids.
 
     Grade 0 is not toxic, 1 toxic, 2 toxic without any quality to weigh against it.
+    Of rows that repeat an id, the first one counts.
     """
-    graded = labels.where("doc_id is not null and toxic is not null").select(
-        "doc_id", F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1).alias("grade")
-    )
-    some = graded.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(most)
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(some), "doc_id").drop("doc_id")
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("quality") == 0, 2).otherwise(1).alias("grade")
+    graded = labels.where("doc_id is not null and toxic is not null").select("doc_id", grade).distinct()
+    texts = numbered(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    rows = graded.join(texts.groupBy("doc_id").agg(F.min(ROW).alias(ROW)), "doc_id")
+    some = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(most)
+    return texts.select(ROW, "text").join(F.broadcast(some.select(ROW, "grade")), ROW).drop(ROW)
 
 
 def toxicity_model(spark: SparkSession, root: str, most: int = 5_000) -> SeverityModel:

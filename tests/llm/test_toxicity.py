@@ -42,3 +42,11 @@ def test_odd_rows_and_no_labels(spark):
     model = fit_severity(graded_documents(docs, labels, 1000))
     assert severity(docs, model).count() == len(odd_documents())
     assert severity(docs.limit(0), model).count() == 0
+
+
+def test_repeated_documents_count_once(spark):
+    docs = spark.createDataFrame([(1, "same text")] * 500 + [(k, f"text {k}") for k in range(2, 12)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, 1, k % 2) for k in range(1, 12)] + [(1, 1, 1)] * 50, "doc_id bigint, quality int, toxic int")
+    texts = [r.text for r in graded_documents(docs, labels, 100).collect()]
+    assert sorted(texts) == sorted(["same text"] + [f"text {k}" for k in range(2, 12)])
+    assert graded_documents(docs, labels, 5).count() == 5
