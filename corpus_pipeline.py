@@ -16,14 +16,14 @@ from spokeline.llm.exact_copies import exact_copies
 from spokeline.llm.key_filter import without_rows
 from spokeline.llm.near_copies import near_copies
 from spokeline.llm.packing import pack_documents
-from spokeline.llm.queries import graded_documents
-from spokeline.llm.toxicity import fit_severity, severity
+from spokeline.llm.queries import fitted_severity
+from spokeline.llm.toxicity import severity
 from spokeline.operators.stored import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely toxic than not go."""
-    model = fit_severity(graded_documents(docs, read_table(spark, sf_dir, "labels"), 5_000))
+    model = fitted_severity(docs, read_table(spark, sf_dir, "labels"))
     scores = store(severity(docs, model).select("row", "p_toxic"), "severities").rows
     return without_rows(docs, scores.where("p_toxic > 0.5").select("row"))
 

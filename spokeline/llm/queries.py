@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spokeline.llm.benchmark_search import benchmark_passages, words_in
 from spokeline.llm.corpus import ROW, numbered, read_table, tokenizer_file
 from spokeline.llm.exact_copies import exact_copies, normalised
+from spokeline.llm.key_filter import MATCHED, key_filter, matched
 from spokeline.llm.main_text import main_texts
 from spokeline.llm.near_copies import near_copies
 from spokeline.llm.packing import pack_documents
@@ -18,6 +19,7 @@ from spokeline.llm.secret_scan import labelled_tokens, secret_spans, train_ratio
 from spokeline.llm.token_counts import token_counts
 from spokeline.llm.toxicity import SeverityModel, fit_severity, severity
 from spokeline.llm.web_archive import read_payloads, read_records, whole_records, with_revisits, write_archive
+from spokeline.operators.stored import store
 from spokeline.session import checkpoint_dir
 
 
@@ -66,8 +68,8 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return token_counts(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), limit=4096)
 
 
-def graded_documents(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """``(text, grade)`` of up to ``most`` labelled documents, picked by a hash of their ids.
+def graded_documents(docs: DataFrame, labels: DataFrame, most: int | None = None) -> DataFrame:
+    """``(text, grade)`` of all labelled documents, or of up to ``most``, picked by a hash of their ids.
 
     Grade 0 is not toxic, 1 toxic, 2 toxic without any quality to weigh against it.
     Of rows that repeat an id, the first one counts.
@@ -76,13 +78,22 @@ def graded_documents(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame
     graded = labels.where("doc_id is not null and toxic is not null").select("doc_id", grade).distinct()
     texts = numbered(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     rows = graded.join(texts.groupBy("doc_id").agg(F.min(ROW).alias(ROW)), "doc_id")
+    if most is None:
+        rows = store(rows.select(ROW, "grade"), "graded-rows").rows
+        labelled = matched(texts.select(ROW, "text"), F.xxhash64(ROW), key_filter(rows.select(F.xxhash64(ROW))))
+        return labelled.where(MATCHED).drop(MATCHED).join(rows, ROW).drop(ROW)
     some = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(most)
     return texts.select(ROW, "text").join(F.broadcast(some.select(ROW, "grade")), ROW).drop(ROW)
 
 
+def fitted_severity(docs: DataFrame, labels: DataFrame, most: int = 5_000) -> SeverityModel:
+    """Severity model with features counted over all labelled documents and weights fitted on up to ``most``."""
+    return fit_severity(graded_documents(docs, labels), sample=graded_documents(docs, labels, most))
+
+
 def toxicity_model(spark: SparkSession, root: str, most: int = 5_000) -> SeverityModel:
     """Severity model of the labelled documents, fitted on at most ``most`` of them."""
-    return fit_severity(graded_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"), most))
+    return fitted_severity(read_table(spark, root, "documents"), read_table(spark, root, "labels"), most)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -108,11 +108,12 @@ def select_features(labelled: DataFrame, most: int, least_z: float = 4.0) -> lis
     def count(batches):
         import pyarrow as pa
 
+        features_of = Remembered(word_features, 200_000)
         for whole in batches:
             for batch in slices(whole, "text"):
                 all_, graded = Counter(), Counter()
                 for text, grade in zip(batch.column("text").to_pylist(), batch.column("grade").to_pylist()):
-                    present = {f for w in set(WORD.findall(text.lower())) for f in word_features(w)}
+                    present = {f for w in set(WORD.findall(text.lower())) for f in features_of[w]}
                     all_.update(present)
                     if grade:
                         graded.update(present)
@@ -132,11 +133,13 @@ def select_features(labelled: DataFrame, most: int, least_z: float = 4.0) -> lis
     return [r.feature for r in best.select("feature").collect()]
 
 
-def fit_severity(labelled: DataFrame, most_features: int = 1000) -> SeverityModel:
+def fit_severity(labelled: DataFrame, most_features: int = 1000, sample: DataFrame | None = None) -> SeverityModel:
     """Fit the model on ``labelled``: ``(text, grade)`` with grades 0, 1, 2, ... and no nulls.
 
-    The fit runs on one machine, so the caller bounds the number of rows; each
-    needs up to 8 bytes a feature. Without graded rows every document gets 0.
+    Features are chosen over all of ``labelled``. The weights are fitted on one
+    machine, where each row needs up to 8 bytes a feature; ``sample`` is the part
+    of the rows to fit on where all would be too many. Without rows above grade 0
+    to fit on, every document gets 0.
     """
     import numpy as np
 
@@ -156,11 +159,14 @@ def fit_severity(labelled: DataFrame, most_features: int = 1000) -> SeverityMode
                     [pa.array([r.tobytes() for r in x], pa.binary()), batch.column("grade")], names=["x", "grade"]
                 )
 
-    rows = labelled.select("text", F.col("grade").cast("int").alias("grade")).mapInArrow(values, "x binary, grade int").collect()
+    fitted = labelled if sample is None else sample
+    rows = fitted.select("text", F.col("grade").cast("int").alias("grade")).mapInArrow(values, "x binary, grade int").collect()
     # In a fixed order, so that one corpus always gives one model.
     rows.sort(key=lambda r: (r.grade, bytes(r.x)))
     x = np.frombuffer(b"".join(bytes(r.x) for r in rows), "f4").reshape(len(rows), -1)
     grades = np.array([r.grade for r in rows])
+    if not grades.any():
+        return SeverityModel({}, [], [30.0])
     weights, thresholds = fit_grades(x, grades, int(grades.max()) + 1)
     return SeverityModel(features, weights.tolist(), thresholds.tolist())
 

@@ -6,7 +6,7 @@ import numpy as np
 from corpus_rows import SCHEMA, odd_documents
 from pyspark.sql import functions as F
 
-from spokeline.llm.queries import graded_documents
+from spokeline.llm.queries import fitted_severity, graded_documents
 from spokeline.llm.toxicity import fit_grades, fit_severity, severity
 
 
@@ -50,3 +50,13 @@ def test_repeated_documents_count_once(spark):
     texts = [r.text for r in graded_documents(docs, labels, 100).collect()]
     assert sorted(texts) == sorted(["same text"] + [f"text {k}" for k in range(2, 12)])
     assert graded_documents(docs, labels, 5).count() == 5
+
+
+def test_features_of_documents_outside_the_fit(spark):
+    """A rare insult counts although few of its documents are among those the weights are fitted on."""
+    insults = {k: "grubface" if k % 100 == 0 else "mudbrain" for k in range(0, 2000, 5)}
+    docs = spark.createDataFrame([(k, f"{insults.get(k, 'plain')} number {k}") for k in range(2000)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, 1, int(k in insults)) for k in range(2000)], "doc_id bigint, quality int, toxic int")
+    assert "grubface" in fitted_severity(docs, labels, most=100).features
+    assert "grubface" not in fit_severity(graded_documents(docs, labels, 100)).features
+    assert fitted_severity(docs, labels, most=1).thresholds
