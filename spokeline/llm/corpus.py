@@ -17,6 +17,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, lengthened where ``df`` has columns of these names."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a unique row number, so that repeated or missing ids keep their rows apart.
 
@@ -32,10 +43,11 @@ def numbered(df: DataFrame) -> DataFrame:
         return df.withColumn(ROW, F.monotonically_increasing_id())
     import pyarrow as pa
 
-    places = df.sparkSession.createDataFrame(pa.table({"_file": files, "_file_place": range(len(files))}))
-    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(ROW))
-    placed = placed.join(F.broadcast(places), "_file", "left")
-    place = F.coalesce("_file_place", F.raise_error(F.concat(F.lit("not among the files of the table: "), "_file")).cast("bigint"))
+    file, file_place = free_names(df, "_file", "_file_place")
+    places = df.sparkSession.createDataFrame(pa.table({file: files, file_place: range(len(files))}))
+    placed = df.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(ROW))
+    placed = placed.join(F.broadcast(places), file, "left")
+    place = F.coalesce(file_place, F.raise_error(F.concat(F.lit("not among the files of the table: "), file)).cast("bigint"))
     return placed.select(*df.columns, (F.shiftleft(place, FILE_ROW_BITS) + F.col(ROW)).alias(ROW))
 
 
@@ -63,6 +75,15 @@ class Remembered(dict):
         return value
 
 
+def mixed(x):
+    """A well-spread 64-bit hash of 64-bit numbers."""
+    import numpy as np
+
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def slices(batch, column: str, most_bytes: int = 8 << 20) -> Iterator:
     """Parts of an Arrow record batch whose texts take about ``most_bytes``; one longer text stays whole."""
     import numpy as np

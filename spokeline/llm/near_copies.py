@@ -23,7 +23,10 @@ the connected components of the links.
    compared or already in one group, and no list of all pairs ever exists.
 
 With 30 bands of 5 registers a pair at similarity 0.8 shares no bucket with a
-probability of 7 in a million, and one at 0.9 practically never.
+probability of 7 in a million, and one at 0.9 practically never. Signatures of small
+sets are less even, so these don't rely on them: of two sets that reach the threshold,
+each has one of the shared shingles among its first ones, in the order of their hashes.
+Small sets get a bucket for each of these few shingles, which misses no pair.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.llm.corpus import ROW, numbered, runs, slices
+from spokeline.llm.corpus import ROW, mixed, numbered, runs, slices
 from spokeline.llm.key_filter import MATCHED, key_filter, matched
 from spokeline.operators.components import connected_components
 from spokeline.operators.stored import store
@@ -39,19 +42,11 @@ from spokeline.operators.stored import store
 REGISTERS = 151  # a prime, so that any step visits all registers
 RANK_AT = 54  # a register holds the rank above this bit and the fraction below
 BANDS, BAND_ROWS = 30, 5
+SMALL = 20  # sets of up to this many shingles have exact buckets
 BLOCK = 400  # documents of a bucket that a task compares with as many others
 SURE = 0.16  # an estimate this far below the threshold is about five standard errors away
 
 
-def _mix(x):
-    """A well-spread 64-bit hash of 64-bit numbers."""
-    import numpy as np
-
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def distinct_sorted(values):
     """``np.unique`` by sorting, which is faster for the short arrays of single documents."""
     import numpy as np
@@ -76,7 +71,7 @@ def shingle_set(text: bytes, shingle: int):
     for k in range(size):  # a polynomial of the word hashes, so that their order counts
         total *= np.uint64(0x9E3779B97F4A7C15)
         total += hashes[k : len(words) - size + 1 + k]
-    return distinct_sorted(_mix(total))
+    return distinct_sorted(mixed(total))
 
 
 def signatures(elements, of, n_docs: int):
@@ -86,10 +81,10 @@ def signatures(elements, of, n_docs: int):
     one = np.uint64(1)
     result = np.full((n_docs, REGISTERS), np.iinfo(np.uint64).max, np.uint64)
     flat = result.reshape(-1)
-    first = (_mix(elements ^ np.uint64(0x9E3779B97F4A7C15)) % np.uint64(REGISTERS)).astype(np.int64)
-    step = (one + _mix(elements ^ np.uint64(0xD1B54A32D192ED03)) % np.uint64(REGISTERS - 1)).astype(np.int64)
+    first = (mixed(elements ^ np.uint64(0x9E3779B97F4A7C15)) % np.uint64(REGISTERS)).astype(np.int64)
+    step = (one + mixed(elements ^ np.uint64(0xD1B54A32D192ED03)) % np.uint64(REGISTERS - 1)).astype(np.int64)
     for rank in range(REGISTERS):
-        fraction = _mix(elements + np.uint64(rank * 0x2545F4914F6CDD1D % 2**64)) >> np.uint64(64 - RANK_AT)
+        fraction = mixed(elements + np.uint64(rank * 0x2545F4914F6CDD1D % 2**64)) >> np.uint64(64 - RANK_AT)
         np.minimum.at(flat, of * REGISTERS + (first + rank * step) % REGISTERS, fraction | np.uint64(rank << RANK_AT))
         open_sets = result.max(axis=1) >= np.uint64((rank + 1) << RANK_AT)
         going = open_sets[of]
@@ -99,10 +94,24 @@ def signatures(elements, of, n_docs: int):
     return result
 
 
-def document_signatures(texts: DataFrame, shingle: int) -> DataFrame:
+def buckets_of(elements, bands, percent: int):
+    """Bucket keys of a set: those of its first shingles if it is small, its ``bands`` if not.
+
+    Sets a little larger have both, as they may be linked to sets of either kind.
+    """
+    import numpy as np
+
+    size = len(elements)
+    if 100 * SMALL < percent * size:
+        return bands
+    first = mixed(elements[: size + percent * size // -100 + 1] + np.uint64(0x632BE59BD9B4E019))
+    return first if size <= SMALL else np.concatenate([bands, first])
+
+
+def document_signatures(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``(row, id, n_shingles, set_key, bands, marks)``; all but the first three are null for an empty set.
 
-    ``marks`` holds one byte of each register, for estimates.
+    ``bands`` are the set's buckets. ``marks`` holds one byte of each register, for estimates.
     """
     kind = texts.schema["id"].dataType.simpleString()
 
@@ -118,13 +127,14 @@ def document_signatures(texts: DataFrame, shingle: int) -> DataFrame:
                 found = signatures(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), len(sets))
                 bands = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k in range(BAND_ROWS):
-                    bands = _mix(bands + found[:, k : BANDS * BAND_ROWS : BAND_ROWS])
-                marks = _mix(found).astype(np.uint8)
+                    bands = mixed(bands + found[:, k : BANDS * BAND_ROWS : BAND_ROWS])
+                marks = mixed(found).astype(np.uint8)
                 filled = sizes > 0
+                keys = [buckets_of(s, b, percent).view(np.int64).tolist() if len(s) else None for s, b in zip(sets, bands)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), batch.column("id"), pa.array(sizes, pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
-                     pa.array([b.tolist() if f else None for b, f in zip(bands.view(np.int64), filled)], pa.list_(pa.int64())),
+                     pa.array(keys, pa.list_(pa.int64())),
                      pa.array([m.tobytes() if f else None for m, f in zip(marks, filled)], pa.binary())],
                     names=["row", "id", "n_shingles", "set_key", "bands", "marks"],
                 )
@@ -244,6 +254,7 @@ def _block_pairs(members: DataFrame, texts: DataFrame, shingle: int, percent: in
     wanted = matched(texts, F.col("row"), key_filter(members.select("row"))).where(MATCHED).select("row", "text")
     shingles = store(wanted.mapInArrow(sets, "row bigint, shingles binary"), "shingles").rows
     sizes = members.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sizes = store(sizes, "bucket-sizes").rows
     dealt = members.join(sizes, "bucket").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "bucket", "row", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
@@ -266,14 +277,16 @@ def near_copies(
     """
     texts = numbered(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")))
     texts = texts.select(F.col(ROW).alias("row"), "id", "text")
-    signed = store(document_signatures(texts, shingle), "signatures").rows
+    signed = store(document_signatures(texts, shingle, percent), "signatures").rows
     filled = signed.where(F.col("set_key").isNotNull())
     sets = store(filled.groupBy("set_key").agg(F.min("row").alias("first_row")), "shingle-sets").rows
     distinct = filled.join(sets.select(F.col("first_row").alias("row")), "row", "left_semi")
     marks = store(distinct.select("row", "marks"), "signature-marks").rows
 
+    # Sums over buckets and groups are stored before rows are joined to them: read from a table, they
+    # don't tie the join to their own partitioning, so a large bucket can be split.
     buckets = distinct.select("row", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = store(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes").rows
     crowded = store(buckets.join(shared, "bucket"), "shared-buckets").rows
     company = store(crowded.groupBy("row").agg(F.sum("n").alias("company")), "company").rows
     members = crowded.join(company, "row").select("bucket", "row", "company")
@@ -284,7 +297,8 @@ def near_copies(
         "bucket", "row", F.coalesce("component", "row").alias("component")
     )
     several = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
-    undecided = store(placed.join(several.select("bucket"), "bucket", "left_semi"), "undecided").rows
+    several = store(several.select("bucket"), "open-buckets").rows
+    undecided = store(placed.join(several, "bucket", "left_semi"), "undecided").rows
     likely = store(_block_pairs(undecided, texts, shingle, percent), "likely-pairs").rows
     groups = connected_components(_linked(likely, texts, shingle, percent).union(groups))
 
@@ -293,7 +307,6 @@ def near_copies(
     )
     placed = filled.join(grouped, "set_key").select("row", "id", "n_shingles", "component")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
-    # Read from a table, the groups don't tie the join to their own partitioning, so a large one can be split.
     firsts = store(placed.groupBy("component").agg(first), "first-rows").rows
     named = placed.join(firsts, "component").select(
         "row", "id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept")

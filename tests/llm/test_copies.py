@@ -4,11 +4,12 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from corpus_rows import SCHEMA, odd_documents, table_texts
 
 from spokeline.llm.exact_copies import exact_copies
-from spokeline.llm.near_copies import near_copies
+from spokeline.llm.near_copies import buckets_of, near_copies
 
 
 def smallest(ids):
@@ -99,3 +100,18 @@ def test_near_copies_in_small_blocks(spark, monkeypatch):
     df, rows = given(spark, "made")
     out = near_copies(df, shingle=4, percent=60).collect()
     assert Counter((r.id, r.n_shingles, r.component_id) for r in out) == near_expected(rows, 4, 60)[0]
+
+
+def test_small_sets_at_the_threshold_always_share_a_bucket():
+    """Every pair of sets with one of them small: ``least`` shared elements are just enough for 80 %."""
+    rng = np.random.default_rng(5)
+    no_bands = np.empty(0, np.uint64)
+    for size in range(1, 21):
+        for other in range(size, 26):
+            least = -(-80 * (size + other) // 180)
+            if least > size:
+                continue
+            for _ in range(40):
+                drawn = rng.integers(0, 2**64, size + other - least, np.uint64)
+                a, b = np.sort(drawn[:size]), np.sort(drawn[size - least :])
+                assert np.intersect1d(buckets_of(a, no_bands, 80), buckets_of(b, no_bands, 80)).size

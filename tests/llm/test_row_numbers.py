@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from spokeline.llm.corpus import ROW, numbered
-from spokeline.llm.key_filter import without_rows
+from spokeline.llm.key_filter import MATCHED, key_filter, matched, without_rows
 
 SPLITS = "spark.sql.leafNodeDefaultParallelism"
 
@@ -25,3 +25,17 @@ def test_numbers_do_not_depend_on_the_number_of_cores(spark, scratch):
         spark.conf.unset(SPLITS)
     assert found[0] == found[1] and len(set(found[0].values())) == 60_000
     assert kept == [{i for i in range(60_000) if i % 100}] * 2
+
+
+def test_filter_passes_few_rows_beside_the_chosen_ones(spark, scratch):
+    """Rows at one place of different files have different keys; columns may have the names that the filter uses."""
+    rows = spark.range(4_000).select(
+        F.col("id").alias("doc_id"), F.lit("a").alias("_file"), F.lit("b").alias("_key_page"), F.lit("c").alias("_key_marks")
+    )
+    rows.repartition(40).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    chosen = numbered(docs).where("doc_id % 50 = 0").select(ROW)
+    assert matched(numbered(docs), F.col(ROW), key_filter(chosen)).where(MATCHED).count() <= 82
+    left = without_rows(docs, chosen)
+    assert left.columns == docs.columns
+    assert {r.doc_id for r in left.collect()} == {i for i in range(4_000) if i % 50}
