@@ -14,10 +14,12 @@ from spokeline.llm.key_filter import MATCHED, key_filter, matched
 from spokeline.llm.main_text import main_texts
 from spokeline.llm.near_copies import near_copies
 from spokeline.llm.packing import pack_documents
+from spokeline.llm.phrases import collocations, frequent_phrases
 from spokeline.llm.reply_trees import format_trees, read_loss, read_turns, turns_as_replies
 from spokeline.llm.secret_scan import labelled_tokens, secret_spans, train_ratios, written_spans
 from spokeline.llm.token_counts import token_counts
 from spokeline.llm.toxicity import SeverityModel, fit_severity, severity
+from spokeline.llm.vector_copies import vector_copies
 from spokeline.llm.web_archive import read_payloads, read_records, whole_records, with_revisits, write_archive
 from spokeline.operators.stored import store
 from spokeline.session import checkpoint_dir
@@ -175,3 +177,14 @@ def archived_pages(spark: SparkSession, root: str, path: str | None = None) -> D
 def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length."""
     return main_texts(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(frequent_phrases(read_table(spark, root, "documents"), longest=4, least=30), top=2000)
+
+
+def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    found = vector_copies(read_table(spark, root, "embeddings"), least=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.expr("id <=> component_id").alias("kept"))
