@@ -3,6 +3,8 @@
 Every job takes ``(spark, root)`` first, where ``root`` holds
 ``<table>.parquet`` for the eight tables, followed by its own parameters with
 the defaults of the standard reporting quarter (2021-03-01 to 2021-05-31).
+All but the streams also take :class:`~spokeline.model.Tables` as ``root``: read
+from a database, or without the rows that :func:`load_tables` counts as rejected.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.model import as_period, parse_day
+from spokeline.model import Tables, as_period, parse_day
 from spokeline.plans import customers as C
 from spokeline.plans import products as P
 from spokeline.plans import sales as S
@@ -28,7 +30,7 @@ def _period(start, end):
 
 # Sources -------------------------------------------------------------------
 
-def load_tables(spark: SparkSession, root: str) -> DataFrame:
+def load_tables(spark: SparkSession, root: str | Tables) -> DataFrame:
     from spokeline.sources.files import load_tables as _load
 
     return _load(spark, root)
@@ -36,169 +38,181 @@ def load_tables(spark: SparkSession, root: str) -> DataFrame:
 
 # Orders and lines ------------------------------------------------------------
 
-def orders_in_period(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def orders_in_period(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.operators.lines import orders_in_period as _f
 
     return _f(read_tables(spark, root).store_orders, _period(start, end))
 
 
-def products_sold_before(spark: SparkSession, root: str, day: str = DEFAULT_START) -> DataFrame:
+def products_sold_before(spark: SparkSession, root: str | Tables, day: str = DEFAULT_START) -> DataFrame:
     return P.products_sold_before(read_tables(spark, root), parse_day(day))
 
 
-def product_store_sales(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def product_store_sales(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return P.product_store_sales(read_tables(spark, root), _period(start, end))
 
 
-def line_values(spark: SparkSession, root: str) -> DataFrame:
+def line_values(spark: SparkSession, root: str | Tables) -> DataFrame:
     return S.line_values(read_tables(spark, root))
 
 
-def period_order_lines(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def period_order_lines(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return S.period_order_lines(read_tables(spark, root), _period(start, end))
 
 
-def order_totals(spark: SparkSession, root: str) -> DataFrame:
+def order_totals(spark: SparkSession, root: str | Tables) -> DataFrame:
     return S.order_totals(read_tables(spark, root))
 
 
-def orders_without_lines(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def orders_without_lines(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return S.orders_without_lines(read_tables(spark, root), _period(start, end))
 
 
-def brand_store_sales(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def brand_store_sales(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return S.brand_store_sales(read_tables(spark, root), _period(start, end))
 
 
-def category_brand_rollup(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def category_brand_rollup(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return S.category_brand_rollup(read_tables(spark, root), _period(start, end))
 
 
-def monthly_store_activity(spark: SparkSession, root: str) -> DataFrame:
+def monthly_store_activity(spark: SparkSession, root: str | Tables) -> DataFrame:
     return S.monthly_store_activity(read_tables(spark, root))
 
 
-def store_sales_period_over_period(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def store_sales_period_over_period(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return S.store_sales_period_over_period(read_tables(spark, root), _period(start, end))
 
 
-def top_customers_per_store(spark: SparkSession, root: str, start: str | None = None, end: str | None = None, k: int = 10) -> DataFrame:
+def top_customers_per_store(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None, k: int = 10) -> DataFrame:
     return S.top_customers_per_store(read_tables(spark, root), _period(start, end), k)
 
 
-def new_customers_by_store(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def new_customers_by_store(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return S.new_customers_by_store(read_tables(spark, root), _period(start, end))
 
 
 # Customers -------------------------------------------------------------------
 
-def customer_profiles(spark: SparkSession, root: str) -> DataFrame:
+def customer_profiles(spark: SparkSession, root: str | Tables) -> DataFrame:
     return C.customer_profiles(read_tables(spark, root))
 
 
-def customer_order_counts(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def customer_order_counts(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return C.customer_order_counts(read_tables(spark, root), _period(start, end))
 
 
-def brand_totals(spark: SparkSession, root: str) -> DataFrame:
+def brand_totals(spark: SparkSession, root: str | Tables) -> DataFrame:
     return C.brand_line_totals(read_tables(spark, root))
 
 
-def customer_brand_report(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def customer_brand_report(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return C.customer_brand_report(read_tables(spark, root), _period(start, end))
 
 
-def customer_brand_report_compat(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def customer_brand_report_compat(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return C.customer_brand_report_compat(read_tables(spark, root), _period(start, end))
 
 
-def customer_name_address_groups(spark: SparkSession, root: str) -> DataFrame:
+def customer_name_address_groups(spark: SparkSession, root: str | Tables) -> DataFrame:
     return C.customer_name_address_groups(read_tables(spark, root))
 
 
-def monthly_customer_brand_totals(spark: SparkSession, root: str) -> DataFrame:
+def monthly_customer_brand_totals(spark: SparkSession, root: str | Tables) -> DataFrame:
     return C.monthly_customer_brand_totals(read_tables(spark, root))
 
 
+def customer_retention_cohorts(spark: SparkSession, root: str | Tables) -> DataFrame:
+    from spokeline.plans.cohorts import customer_retention_cohorts as _f
+
+    return _f(read_tables(spark, root))
+
+
 # Products --------------------------------------------------------------------
 
-def new_product_report(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def new_product_report(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return P.new_product_report(read_tables(spark, root), _period(start, end))
 
 
-def new_product_report_compat(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def new_product_report_compat(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return P.new_product_report(read_tables(spark, root), _period(start, end), null_aware=True)
 
 
-def product_first_sales(spark: SparkSession, root: str) -> DataFrame:
+def product_first_sales(spark: SparkSession, root: str | Tables) -> DataFrame:
     return P.product_first_sales(read_tables(spark, root))
 
 
-def top_new_products(spark: SparkSession, root: str, start: str | None = None, end: str | None = None, k: int = 20) -> DataFrame:
+def top_new_products(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None, k: int = 20) -> DataFrame:
     return P.top_new_products(read_tables(spark, root), _period(start, end), k)
 
 
-def unsold_products(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def unsold_products(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return P.unsold_products(read_tables(spark, root), _period(start, end))
 
 
+def products_bought_together(spark: SparkSession, root: str | Tables) -> DataFrame:
+    from spokeline.plans.baskets import products_bought_together as _f
+
+    return _f(read_tables(spark, root))
+
+
 # Stores ----------------------------------------------------------------------
 
-def store_headcount(spark: SparkSession, root: str) -> DataFrame:
+def store_headcount(spark: SparkSession, root: str | Tables) -> DataFrame:
     return ST.store_headcount(read_tables(spark, root))
 
 
-def store_customers_served(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def store_customers_served(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return ST.store_customers_served(read_tables(spark, root), _period(start, end))
 
 
-def store_customer_sales(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def store_customer_sales(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return ST.store_customer_sales(read_tables(spark, root), _period(start, end))
 
 
-def store_activity_report(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def store_activity_report(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return ST.store_activity_report(read_tables(spark, root), _period(start, end))
 
 
-def store_activity_report_compat(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def store_activity_report_compat(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return ST.store_activity_report_compat(read_tables(spark, root), _period(start, end))
 
 
-def store_staff_coverage(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def store_staff_coverage(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return ST.store_staff_coverage(read_tables(spark, root), _period(start, end))
 
 
-def sales_per_staff(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def sales_per_staff(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     return ST.sales_per_staff(read_tables(spark, root), _period(start, end))
 
 
 # XML -------------------------------------------------------------------------
 
-def customer_xml(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def customer_xml(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.plans import xml_report as X
 
     return X.customer_xml(C.customer_brand_report(read_tables(spark, root), _period(start, end)))
 
 
-def customer_xml_compat(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def customer_xml_compat(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.plans import xml_report as X
 
     return X.customer_xml_compat(C.customer_brand_report_compat(read_tables(spark, root), _period(start, end)))
 
 
-def new_product_xml(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def new_product_xml(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.plans import xml_report as X
 
     return X.new_product_xml(P.new_product_report(read_tables(spark, root), _period(start, end)))
 
 
-def store_xml(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def store_xml(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.plans import xml_report as X
 
     return X.store_xml(ST.store_activity_report(read_tables(spark, root), _period(start, end)))
 
 
-def store_xml_compat(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def store_xml_compat(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.plans import xml_report as X
 
     return X.store_xml_compat(ST.store_activity_report_compat(read_tables(spark, root), _period(start, end)))
@@ -206,7 +220,7 @@ def store_xml_compat(spark: SparkSession, root: str, start: str | None = None, e
 
 def activity_summary_xml(
     spark: SparkSession,
-    root: str,
+    root: str | Tables,
     start: str | None = None,
     end: str | None = None,
     path: str | None = None,
@@ -224,12 +238,12 @@ def activity_summary_xml(
 
 
 def activity_summary_xml_compat(
-    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, path: str | None = None
+    spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None, path: str | None = None
 ) -> DataFrame:
     return activity_summary_xml(spark, root, start, end, path, compat=True)
 
 
-def write_summary_file(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def write_summary_file(spark: SparkSession, root: str | Tables, path: str | None = None) -> DataFrame:
     """Write the default quarter's summary fragments as one file; return its lines with positions."""
     from spokeline.outputs import output_path
     from spokeline.plans.xml_report import summary_fragments
@@ -241,7 +255,7 @@ def write_summary_file(spark: SparkSession, root: str, path: str | None = None)
 
 
 def monthly_activity_summaries(
-    spark: SparkSession, root: str, first: str = "2025-01", last: str = "2025-12", folder: str | None = None
+    spark: SparkSession, root: str | Tables, first: str = "2025-01", last: str = "2025-12", folder: str | None = None
 ) -> DataFrame:
     """One activity summary file per calendar month (``YYYY-MM.xml``); returns record counts per month."""
     from spokeline.plans.monthly import monthly_activity_summaries as _run
@@ -250,36 +264,59 @@ def monthly_activity_summaries(
     return _run(spark, read_tables(spark, root), first, last, folder or output_path(spark, "monthly_summaries"))
 
 
+def refresh_changed_summaries(
+    spark: SparkSession,
+    root: str | Tables,
+    folder: str,
+    since: _dt.datetime,
+    until: _dt.datetime,
+    first: str = "2025-01",
+    last: str = "2025-12",
+) -> DataFrame:
+    """Rewrite the monthly summary files in ``folder`` that rows loaded from ``since`` to before ``until`` change."""
+    from spokeline.plans.refresh import refresh_changed_summaries as _run
+
+    return _run(spark, read_tables(spark, root), since, until, first, last, folder)
+
+
+def summary_archive_tables(spark: SparkSession, archive: str, folder: str | None = None) -> DataFrame:
+    """Read the XML summaries in the folder ``archive`` into tables in ``folder``; return all their records."""
+    from spokeline.outputs import output_path
+    from spokeline.sources.archive import summary_archive_tables as _run
+
+    return _run(spark, archive, folder or output_path(spark, "summary_archive"))
+
+
 # Data quality ------------------------------------------------------------------
 
-def clean_order_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def clean_order_lines(spark: SparkSession, root: str | Tables, folder: str | None = None) -> DataFrame:
     from spokeline.outputs import output_path
     from spokeline.plans import quality as Qa
 
     return Qa.clean_order_lines(read_tables(spark, root), folder or output_path(spark, "order_lines"))
 
 
-def invalid_orders(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def invalid_orders(spark: SparkSession, root: str | Tables, path: str | None = None) -> DataFrame:
     from spokeline.outputs import output_path
     from spokeline.plans import quality as Qa
 
     return Qa.write_invalid_orders(read_tables(spark, root), path or output_path(spark, "invalid_orders"))
 
 
-def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+def referential_integrity_report(spark: SparkSession, root: str | Tables) -> DataFrame:
     from spokeline.plans import quality as Qa
 
     return Qa.referential_integrity_report(read_tables(spark, root))
 
 
-def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
+def orphan_order_lines(spark: SparkSession, root: str | Tables) -> DataFrame:
     from spokeline.plans import quality as Qa
 
     return Qa.orphan_order_lines(read_tables(spark, root))
 
 
 def late_line_restatement(
-    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, cutoff: _dt.datetime | None = None
+    spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None, cutoff: _dt.datetime | None = None
 ) -> DataFrame:
     from spokeline.plans import quality as Qa
 
@@ -288,41 +325,48 @@ def late_line_restatement(
 
 # People ----------------------------------------------------------------------
 
-def customer_duplicate_clusters(spark: SparkSession, root: str) -> DataFrame:
+def customer_duplicate_clusters(spark: SparkSession, root: str | Tables) -> DataFrame:
     from spokeline.plans import people
 
     return people.customer_duplicate_clusters(read_tables(spark, root))
 
 
-def person_brand_report(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def person_brand_report(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.plans import people
 
     return people.person_brand_report(read_tables(spark, root), _period(start, end))
 
 
+def merge_duplicate_customers(spark: SparkSession, root: str | Tables, folder: str | None = None) -> DataFrame:
+    from spokeline.outputs import output_path
+    from spokeline.plans import people
+
+    return people.merge_duplicate_customers(read_tables(spark, root), folder or output_path(spark, "merged_customers"))
+
+
 # Estimates -------------------------------------------------------------------
 
-def approx_customers_served(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def approx_customers_served(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.plans import approx
 
     return approx.approx_customers_served(read_tables(spark, root), _period(start, end))
 
 
-def approx_order_value_quantiles(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
     from spokeline.plans import approx
 
     return approx.approx_order_value_quantiles(read_tables(spark, root), _period(start, end))
 
 
 def approx_heavy_products(
-    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, threshold: float = 0.01
+    spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None, threshold: float = 0.01
 ) -> DataFrame:
     from spokeline.plans import approx
 
     return approx.approx_heavy_products(read_tables(spark, root), _period(start, end), threshold)
 
 
-def approx_brand_customer_reach(spark: SparkSession, root: str) -> DataFrame:
+def approx_brand_customer_reach(spark: SparkSession, root: str | Tables) -> DataFrame:
     from spokeline.plans import approx
 
     return approx.approx_brand_customer_reach(read_tables(spark, root))
@@ -330,7 +374,7 @@ def approx_brand_customer_reach(spark: SparkSession, root: str) -> DataFrame:
 
 # Monthly ---------------------------------------------------------------------
 
-def monthly_new_products(spark: SparkSession, root: str, first: str = "2017-01", last: str = "2025-12") -> DataFrame:
+def monthly_new_products(spark: SparkSession, root: str | Tables, first: str = "2017-01", last: str = "2025-12") -> DataFrame:
     from spokeline.plans.monthly import monthly_new_products as _f
 
     return _f(read_tables(spark, root), first, last)
@@ -381,7 +425,7 @@ def late_order_headers(spark: SparkSession, root: str, work: str | None = None)
 
 # Daily loads -----------------------------------------------------------------
 
-def _merge_loads(spark: SparkSession, root: str, state: str, merge, first: str | None, last: str | None) -> None:
+def _merge_loads(spark: SparkSession, root: str | Tables, state: str, merge, first: str | None, last: str | None) -> None:
     """Merge the loads of the days ``first`` .. ``last``, by default all that the tables hold."""
     from spokeline.plans.incremental import load_days
 
@@ -392,7 +436,7 @@ def _merge_loads(spark: SparkSession, root: str, state: str, merge, first: str |
 
 
 def first_sale_dates_upsert(
-    spark: SparkSession, root: str, state: str | None = None, first: str | None = None, last: str | None = None
+    spark: SparkSession, root: str | Tables, state: str | None = None, first: str | None = None, last: str | None = None
 ) -> DataFrame:
     """Merge daily loads into the first and last sale date of each product; return the table."""
     from spokeline.plans import incremental as I
@@ -403,7 +447,7 @@ def first_sale_dates_upsert(
 
 
 def incremental_store_customer_sales(
-    spark: SparkSession, root: str, state: str | None = None, first: str | None = None, last: str | None = None
+    spark: SparkSession, root: str | Tables, state: str | None = None, first: str | None = None, last: str | None = None
 ) -> DataFrame:
     """Merge daily loads into net sales per store, customer and order day; return the table."""
     from spokeline.plans import incremental as I

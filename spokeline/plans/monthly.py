@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeline.functions.xml import sort_key
 from spokeline.model import Tables, month_period, month_starts
+from spokeline.plans.xml_report import customer_xml, document_tags, new_product_xml, store_xml
+from spokeline.sinks.xml_file import write_ordered_text_per_file
+
+
+def orders_of_months(orders: DataFrame, months: list) -> DataFrame:
+    """Orders dated in one of ``months``, which are in order but may have gaps; the range reaches the scan."""
+    day = F.col("order_date")
+    within = (day >= F.lit(months[0])) & (day <= F.lit(month_period(months[-1]).end))
+    return orders.where(within).where(F.trunc(day, "month").isin(months))
 
 
 def monthly_store_activity_report(t: Tables, months: list) -> DataFrame:
@@ -18,8 +28,7 @@ def monthly_store_activity_report(t: Tables, months: list) -> DataFrame:
     from spokeline.functions.columns import full_name, money_sum, net_value
     from spokeline.operators.lines import lines_of
 
-    lo, hi = months[0], month_period(months[-1]).end
-    orders = t.store_orders.where((F.col("order_date") >= F.lit(lo)) & (F.col("order_date") <= F.lit(hi))).select(
+    orders = orders_of_months(t.store_orders, months).select(
         "order_id", "store_id", "customer_id", F.trunc("order_date", "month").alias("month")
     )
     items = t.order_items.select("order_id", "item_id", "quantity", "list_price", "discount", "loaded_at")
@@ -56,56 +65,61 @@ def monthly_customer_brand_report(t: Tables, months: list) -> DataFrame:
     from spokeline.functions.columns import full_name
     from spokeline.plans.customers import ADDRESS, monthly_customer_brand_totals
 
-    lo, hi = months[0], months[-1]
-    totals = monthly_customer_brand_totals(t).where((F.col("month") >= F.lit(lo)) & (F.col("month") <= F.lit(hi)))
+    totals = monthly_customer_brand_totals(t.replace(store_orders=orders_of_months(t.store_orders, months)))
     people = t.customers.select("customer_id", full_name().alias("full_name"), *ADDRESS)
     return totals.join(people, "customer_id")
 
 
+def _month_records(df: DataFrame, section: int, key) -> DataFrame:
+    return df.select("month", F.lit(section).cast("int").alias("section"), key.alias("sort_key"), "xml")
+
+
+def new_product_records(t: Tables, first: str, last: str) -> DataFrame:
+    """``(month, section, sort_key, xml)`` of the new-product records of every month of a range."""
+    products = new_product_xml(monthly_new_products(t, first, last), keep=["month"])
+    return _month_records(products, 7, sort_key(F.col("product_id"), text=F.col("store_name")))
+
+
+def customer_and_store_records(t: Tables, months: list) -> DataFrame:
+    """``(month, section, sort_key, xml)`` of the customer and store records of ``months``."""
+    customers = customer_xml(monthly_customer_brand_report(t, months), keep=["month"])
+    stores = store_xml(monthly_store_activity_report(t, months), keep=["month"])
+    return _month_records(customers, 4, sort_key(F.col("customer_id"), text=F.col("brand_name"))).unionByName(
+        _month_records(stores, 10, sort_key(F.col("store_id"), F.col("customer_id")))
+    )
+
+
+def write_month_files(records: DataFrame, months: list, folder: str) -> list[str]:
+    """Write ``<folder>/YYYY-MM.xml`` for each of ``months`` from its records, in one sorted, month-partitioned write."""
+    tags = [
+        (m, section, (None, None, None), xml) for m in months for section, xml in document_tags(month_period(m), compat=False)
+    ]
+    schema = "month date, section int, sort_key struct<id1:bigint,id2:bigint,text:string>, xml string"
+    fragments = records.sparkSession.createDataFrame(tags, schema).unionByName(records)
+    fragments = fragments.withColumn("file_name", F.concat(F.date_format("month", "yyyy-MM"), F.lit(".xml")))
+    return write_ordered_text_per_file(fragments, folder, "file_name", ["month", "section", "sort_key", "xml"])
+
+
+def month_file_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """``(month, line)`` of files named ``YYYY-MM.xml``."""
+    lines = spark.read.schema("value string").text(files)
+    month = F.to_date(F.concat(F.regexp_extract(F.input_file_name(), r"(\d{4}-\d{2})\.xml$", 1), F.lit("-01")))
+    return lines.select(month.alias("month"), F.col("value").alias("line"))
+
+
 def monthly_activity_summaries(spark: SparkSession, t: Tables, first: str, last: str, folder: str) -> DataFrame:
     """Write ``<folder>/YYYY-MM.xml`` for each month, each the document the whole job writes
     for that month; return per month the number of customer, new_product and store records.
 
-    The three reports are computed for all months in one pass each, rendered on
-    the executors and written in one sorted, month-partitioned write.
+    The three reports are computed for all months in one pass each and rendered on the executors.
     """
-    from spokeline.functions.xml import sort_key
-    from spokeline.plans import xml_report as X
-    from spokeline.sinks.xml_file import write_ordered_text_per_file
-
     months = month_starts(first, last)
-    customers = X.customer_xml(monthly_customer_brand_report(t, months), keep=["month"])
-    products = X.new_product_xml(monthly_new_products(t, first, last), keep=["month"])
-    stores = X.store_xml(monthly_store_activity_report(t, months), keep=["month"])
-    tags = []
-    for m in months:
-        for section, xml in X.document_tags(month_period(m), compat=False):
-            tags.append((m, section, (None, None, None), xml))
-    tag_rows = spark.createDataFrame(
-        tags, "month date, section int, sort_key struct<id1:bigint,id2:bigint,text:string>, xml string"
-    )
-
-    def records(df, section, key):
-        return df.select("month", F.lit(section).cast("int").alias("section"), key.alias("sort_key"), "xml")
-
-    fragments = (
-        tag_rows.unionByName(records(customers, 4, sort_key(F.col("customer_id"), text=F.col("brand_name"))))
-        .unionByName(records(products, 7, sort_key(F.col("product_id"), text=F.col("store_name"))))
-        .unionByName(records(stores, 10, sort_key(F.col("store_id"), F.col("customer_id"))))
-        .withColumn("file_name", F.concat(F.date_format("month", "yyyy-MM"), F.lit(".xml")))
-    )
-    written = write_ordered_text_per_file(fragments, folder, "file_name", ["month", "section", "sort_key", "xml"])
-    lines = spark.read.text(written).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
-    counted = lines.select(
-        F.to_date(F.concat(F.regexp_extract("file", r"(\d{4}-\d{2})\.xml$", 1), F.lit("-01"))).alias("month"),
-        F.col("line").startswith("<customer>").cast("int").alias("c"),
-        F.col("line").startswith("<new_product>").cast("int").alias("p"),
-        F.col("line").startswith("<store>").cast("int").alias("s"),
-    )
-    return counted.groupBy("month").agg(
-        F.sum("c").cast("bigint").alias("customers"),
-        F.sum("p").cast("bigint").alias("new_products"),
-        F.sum("s").cast("bigint").alias("stores"),
+    records = new_product_records(t, first, last).unionByName(customer_and_store_records(t, months))
+    lines = month_file_lines(spark, write_month_files(records, months, folder))
+    return lines.groupBy("month").agg(
+        F.count_if(F.col("line").startswith("<customer>")).alias("customers"),
+        F.count_if(F.col("line").startswith("<new_product>")).alias("new_products"),
+        F.count_if(F.col("line").startswith("<store>")).alias("stores"),
     )
 
 

@@ -16,6 +16,8 @@ from spokeline.functions.columns import gross_value, int_sum, money_sum
 from spokeline.model import Period, Tables
 from spokeline.operators.components import connected_components
 from spokeline.operators.lines import period_lines, with_brand
+from spokeline.operators.stored import store
+from spokeline.sources.files import conform
 
 _SEP = "\u0001"
 
@@ -80,3 +82,49 @@ def person_brand_report(t: Tables, period: Period, clusters: DataFrame | None =
             money_sum(F.col("gross"), 2).alias("order_value"),
         )
     )
+
+
+def merged_persons(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per person with the number of ``records``; the other columns are those of ``customers``.
+
+    Names, phone and email each come from the latest record that has them. The address comes from one
+    record as a whole: the latest with a street, or the latest of all. Values stay as they are stored.
+    """
+    age = F.struct("created_at", "customer_id")
+    single = ["first_name", "last_name", "phone", "email"]
+    address = ["street", "city", "state", "zip_code"]
+    persons = (
+        customers.join(clusters.select("customer_id", "cluster_id"), "customer_id")
+        .groupBy("cluster_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            *[F.max_by(c, F.when(F.col(c).isNotNull(), age)).alias(c) for c in single],
+            F.max_by(F.struct(*address), F.struct(F.col("street").isNotNull().alias("has_street"), age.alias("age"))).alias("address"),
+            F.min("created_at").alias("created_at"),
+        )
+    )
+    return persons.select(
+        F.col("cluster_id").alias("customer_id"), "records", *single, *[F.col(f"address.{c}") for c in address], "created_at"
+    )
+
+
+def merge_duplicate_customers(t: Tables, folder: str) -> DataFrame:
+    """Write ``customers`` with one record per person and ``store_orders`` that point to them; return the persons with their orders.
+
+    A person has the smallest id of its records. Orders without a customer or of an unknown one stay as
+    they are. Both tables replace those of an earlier run in ``folder``, so they must not be read from there.
+    """
+    spark = t.customers.sparkSession
+    clusters = store(customer_duplicate_clusters(t), "customer-clusters").rows
+    persons = store(merged_persons(t.customers, clusters), "persons").rows
+    conform(persons, "customers").write.mode("overwrite").parquet(f"{folder}/customers.parquet")
+
+    # Few records are merged into others; all other orders keep their customer without a match.
+    moved = clusters.where("customer_id <> cluster_id").select("customer_id", "cluster_id")
+    orders = t.store_orders.join(moved, "customer_id", "left")
+    orders = orders.withColumn("customer_id", F.coalesce("cluster_id", "customer_id"))
+    conform(orders, "store_orders").write.mode("overwrite").parquet(f"{folder}/store_orders.parquet")
+
+    written = spark.read.parquet(f"{folder}/store_orders.parquet")
+    counts = written.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    return persons.join(counts, "customer_id", "left").withColumn("orders", F.coalesce("orders", F.lit(0)))

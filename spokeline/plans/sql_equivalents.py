@@ -3,9 +3,7 @@
 
 They are written for DuckDB over views named after the eight tables and serve
 as an independent statement of each report's rules: the tests run both and
-compare the rows. The compatible customer and store reports are written as the
-plain fan-out joins the original query performs, so that they check the closed
-forms the Spark plans use rather than repeat them.
+compare the rows.
 """
 
 # Each line once: the earliest-loaded copy of every (order_id, item_id).
@@ -17,9 +15,9 @@ _PERIOD = "o.order_date BETWEEN DATE '2021-03-01' AND DATE '2021-05-31'"
 
 ORDERS_IN_PERIOD_SQL = f"SELECT * FROM store_orders o WHERE {_PERIOD}"
 
-PRODUCTS_SOLD_BEFORE_SQL = """
+PRODUCTS_SOLD_BEFORE_SQL = f"""
 SELECT DISTINCT i.product_id
-FROM store_orders o JOIN order_items i ON i.order_id = o.order_id
+FROM store_orders o JOIN {_LINES} i ON i.order_id = o.order_id
 WHERE o.order_date < DATE '2021-03-01'
 """
 
@@ -485,3 +483,29 @@ WITH u AS (
   GROUP BY l.product_id)
 SELECT product_id, CAST(units AS DOUBLE) / (SELECT SUM(units) FROM u) AS share FROM u
 """
+
+# A customer's months with orders, against the month of the first one.
+CUSTOMER_RETENTION_COHORTS_SQL = """
+WITH active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m
+                FROM store_orders WHERE customer_id IS NOT NULL),
+cohort AS (SELECT customer_id, MIN(m) AS c FROM active GROUP BY customer_id),
+months AS (SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS m FROM store_orders WHERE customer_id IS NOT NULL),
+sizes AS (SELECT c, COUNT(*) AS n FROM cohort GROUP BY c)
+SELECT s.c AS cohort_month, m.m AS order_month, CAST(date_diff('month', s.c, m.m) AS INT) AS months_since,
+       s.n AS cohort_size, COUNT(a.customer_id) AS returning_customers, COUNT(a.customer_id) / s.n AS share
+FROM sizes s JOIN months m ON m.m > s.c
+LEFT JOIN (SELECT cohort.c, active.* FROM cohort JOIN active USING (customer_id)) a ON a.c = s.c AND a.m = m.m
+GROUP BY s.c, m.m, s.n
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (SELECT DISTINCT l.order_id, l.product_id FROM {_LINES} l
+              WHERE l.product_id IS NOT NULL AND l.order_id IN (SELECT order_id FROM store_orders)),
+per AS (SELECT product_id, COUNT(*) AS n FROM held GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders_together,
+       ANY_VALUE(a.n) AS orders_a, ANY_VALUE(b.n) AS orders_b,
+       CAST(COUNT(*) AS DOUBLE) * (SELECT COUNT(DISTINCT order_id) FROM held) / (CAST(ANY_VALUE(a.n) AS DOUBLE) * ANY_VALUE(b.n)) AS lift
+FROM held x JOIN held y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN per a ON a.product_id = x.product_id JOIN per b ON b.product_id = y.product_id
+GROUP BY x.product_id, y.product_id
+"""

@@ -72,11 +72,13 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet"), table)
 
 
-def read_tables(spark: SparkSession, root: str) -> Tables:
-    """Read ``<root>/<table>.parquet`` for each of the eight tables.
+def read_tables(spark: SparkSession, root: str | Tables) -> Tables:
+    """Read ``<root>/<table>.parquet`` for each of the eight tables; tables that are read already are returned as they are.
 
     Reads are lazy: only the columns and row groups a report needs are scanned.
     """
+    if isinstance(root, Tables):
+        return root
     return Tables(**{t: read_table(spark, root, t) for t in TABLE_NAMES})
 
 
@@ -97,6 +99,7 @@ def kept_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def kept_tables(tables: Tables) -> Tables:
+    """The tables without rejected rows. Any job takes them in place of a folder."""
     return Tables(**{name: kept_table(df, name) for name, df in tables.by_name().items()})
 
 
@@ -136,6 +139,6 @@ def load_report(tables: Tables) -> DataFrame:
     return out
 
 
-def load_tables(spark: SparkSession, root: str) -> DataFrame:
+def load_tables(spark: SparkSession, root: str | Tables) -> DataFrame:
     """Read the eight tables under ``root`` and report rows read, null keys, repeats and rows kept."""
     return load_report(read_tables(spark, root))

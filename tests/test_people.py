@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from helpers import assert_same_rows, duckdb_rows
 from spokeline.model import Period
-from spokeline.plans.people import customer_duplicate_clusters, person_brand_report
-from spokeline.sources.files import read_tables
+from spokeline.plans.customers import customer_brand_report
+from spokeline.plans.people import customer_duplicate_clusters, merge_duplicate_customers, person_brand_report
+from spokeline.sources.files import read_table, read_tables
 
 
 def _norm(s):
@@ -104,3 +106,35 @@ def test_person_report_sums_per_cluster(spark):
         v = value if v is None else (v if value is None else v + value)
         expected[key] = (rec + 1, u, v)
     assert_same_rows(got, [(k[0], k[1], *v) for k, v in expected.items()], "person_brand_report")
+
+
+@pytest.mark.parametrize("data_set", ["sf0.01", "odd"])
+def test_merged_customers(spark, scratch, data_set):
+    t = read_tables(spark, f"{data_root()}/{data_set}")
+    rows = merge_duplicate_customers(t, scratch).collect()
+    people, orders = t.customers.collect(), t.store_orders.collect()
+    person = {c: p for c, p, _ in brute_force_clusters([r.asDict() for r in people])}
+    n_orders = Counter(person.get(o.customer_id) for o in orders)
+    records_of = {}
+    for r in people:
+        records_of.setdefault(person[r.customer_id], []).append(r)
+    expected = []
+    for p, records in records_of.items():
+        records.sort(key=lambda r: (r.created_at is not None, r.created_at or 0, r.customer_id), reverse=True)
+        single = [next((r[c] for r in records if r[c] is not None), None) for c in ("first_name", "last_name", "phone", "email")]
+        home = next((r for r in records if r.street is not None), records[0])
+        first = min((r.created_at for r in records if r.created_at is not None), default=None)
+        expected.append((p, len(records), *single, home.street, home.city, home.state, home.zip_code, first, n_orders[p]))
+    columns = "customer_id records first_name last_name phone email street city state zip_code created_at orders".split()
+    assert [*rows[0].asDict()] == columns
+    assert_same_rows(rows, expected)
+
+    merged = t.replace(**{n: read_table(spark, scratch, n) for n in ("customers", "store_orders")})
+    assert_same_rows(
+        merged.store_orders.select("order_id", "customer_id").collect(),
+        [(o.order_id, person.get(o.customer_id, o.customer_id)) for o in orders],
+    )
+    period = Period("2021-03-01", "2021-05-31")
+    measures = ["brand_name", "bicycles_purchased", "order_value"]
+    by_person = person_brand_report(t, period).select("cluster_id", *measures)
+    assert_same_rows(customer_brand_report(merged, period).select("customer_id", *measures).collect(), by_person.collect())

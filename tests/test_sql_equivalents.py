@@ -44,6 +44,8 @@ CASES = {
     "orphan_order_lines": Q.ORPHAN_ORDER_LINES_SQL,
     "late_line_restatement": Q.LATE_LINE_RESTATEMENT_SQL,
     "monthly_new_products": Q.MONTHLY_NEW_PRODUCTS_SQL,
+    "products_bought_together": Q.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_retention_cohorts": Q.CUSTOMER_RETENTION_COHORTS_SQL,
 }
 
 # Jobs that write tables before returning them, run with an output folder of the test's own.
