@@ -6,10 +6,9 @@ a threshold and ends where it last dives below it. Text of links doesn't count a
 length. All text between stays, and so do short lines right before and after it, such
 as a title, a list or a closing sentence; only runs of links are left out.
 
-What the markup itself says comes first: menus, page headers and footers, sidebars,
-notices, adverts, forms and reader comments are left out by their tags, roles and
-class names, and where a page marks its article, only that is measured and each of
-its lines counts as a surge.
+Menus, page headers and footers, sidebars, notices, adverts, forms and reader comments
+are left out by their tags, roles and class names. Where a page marks its article, only
+that is measured. Of its lines only runs of links before the surge or after the dive go.
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ SURGE = 80
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""", re.S
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s>=/])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 # Elements whose content is no text of the page, up to their end tag.
@@ -43,6 +42,13 @@ ASIDE_NAMES = set(
     pagination popup promo promotion recommended related search share sharing sidebar signup social sponsor sponsored
     subscribe subscription toolbar widget""".split()
 )
+# Words that such a name may hold besides; with any other word it names a subject, as in "related-work".
+NEUTRAL = set(
+    """area article bar block body bottom box button buttons container content entry footer group header holder icons inner
+    item items left links list main of page panel post posts right section site sticky text thread top wrap wrapper""".split()
+)
+# Inside an article an id is mostly the anchor of a heading; only these words count there.
+ARTICLE_IDS = set("ad ads advert comment comments disqus".split())
 # Elements that hold others and tell where text belongs.
 HOLDERS = ASIDE | set("article body div figure header html main ol section span table td ul".split())
 # Elements within a line.
@@ -57,16 +63,20 @@ def left_out(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
-    names = " ".join(NAMES.findall(attributes))
-    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
-    return not ASIDE_NAMES.isdisjoint(words) or bool(HIDDEN.search(" " + attributes))
+    for kind, value in NAMES.findall(attributes):
+        asides = ARTICLE_IDS if in_article and kind.lower() == "id" else ASIDE_NAMES
+        for name in value.strip("\"'").split():
+            words = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower()))
+            if words & asides and words <= asides | NEUTRAL:
+                return True
+    return bool(HIDDEN.search(" " + attributes))
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """``(text, length without links, in an article)`` of the blocks that aren't left out."""
     lines: list[tuple[str, int, bool]] = []
     held: list[tuple[str, bool, bool]] = []  # open holders: tag, left out, in an article
-    out = article = False
+    out = article = heading = False
     parts: list[str] = []
     unlinked: list[str] = []
     link_depth, at = 0, 0
@@ -87,7 +97,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         text = page[at : m.start() if m else len(page)]
         if text and not out:
             parts.append(text)
-            if not link_depth:
+            if not link_depth or heading and article:  # an article's title may link to it
                 unlinked.append(text)
         if not m:
             break
@@ -98,6 +108,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if tag not in INLINE:
             end_line()
             link_depth = 0
+            heading = not closes and re.fullmatch("h[1-6]", tag) is not None
         elif tag == "br":
             parts.append(" ")
             unlinked.append(" ")
@@ -121,27 +132,30 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 
 def main_text(page: str) -> str:
     lines = page_lines(page)
-    if any(marked for _, _, marked in lines):
+    marked = any(in_article for _, _, in_article in lines)
+    if marked:
         lines = [line for line in lines if line[2]]
-    weights = [length + SURGE * marked for _, length, marked in lines]
-    surges = [k for k in range(len(lines)) if sum(weights[k : k + WINDOW]) >= SURGE]
+    lengths = [length for _, length, _ in lines]
+    surges = [k for k in range(len(lines)) if sum(lengths[k : k + WINDOW]) >= SURGE]
     if not surges:  # a page of a few words
-        return "\n".join(text for text, length, _ in lines if length)
+        return "\n".join(text for text, length, _ in lines if length or marked)
     first, last = surges[0], min(surges[-1] + WINDOW, len(lines)) - 1
     # The outer windows may reach over links; short lines that adjoin the text belong to it.
-    while not weights[first]:
+    while not lengths[first]:
         first += 1
-    while not weights[last]:
+    while not lengths[last]:
         last -= 1
-    while first and weights[first - 1]:
+    while first and lengths[first - 1]:
         first -= 1
-    while last + 1 < len(lines) and weights[last + 1]:
+    while last + 1 < len(lines) and lengths[last + 1]:
         last += 1
     kept: list[str] = []
-    for has_text, run in groupby(range(first, last + 1), lambda k: weights[k] > 0):
-        texts = [lines[k][0] for k in run]
-        if has_text or len(texts) < WINDOW:  # more links in a row are a menu
-            kept += texts
+    for has_text, run in groupby(range(len(lines)), lambda k: lengths[k] > 0):
+        places = list(run)
+        within = first <= places[0] and places[-1] <= last
+        # More links in a row are a menu, unless an article has them in the middle of its text.
+        if (has_text or len(places) < WINDOW or marked and within) and (within or marked):
+            kept += [lines[k][0] for k in places]
     return "\n".join(kept)
 
 

@@ -22,14 +22,20 @@ HEX = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 FIRST, CODES = 43, 80  # characters '+' to 'z'
 
+# What may look random: long runs of these characters that are no value of a name.
+LOOSE = rf"{ASSIGN[:-2]}{{6,}})|({TOKEN})"
+# Runs that hold a known form, or are themselves such a name.
+KNOWN = rf"{ACCESS}|{HEX}|(?i:password|passwd|secret|token|api_?key)(=|$)"
+
 _SPANS = "array<struct<start: int, end: int>>"
+BLOCK = 64  # matches; an array that grows match by match is copied each time
 
 
 def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Places of the pattern's matches whose ``group`` has at least ``least`` characters.
 
     A text is its matches and the gaps between them, so their lengths add up to
-    the places.
+    the places: first within blocks of matches, then over the blocks.
     """
     p = F.lit(pattern)
     parts = F.arrays_zip(
@@ -46,7 +52,25 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
         found = F.when(part["group"] >= least, F.concat(done["found"], span)).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["found"]).otherwise(F.array().cast(_SPANS))
+    def in_blocks(parts):
+        first = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK))
+        return F.transform(first, lambda k: F.aggregate(F.slice(parts, k, F.lit(BLOCK)), start, step))
+
+    def joined(blocks):
+        begins = F.aggregate(blocks, F.array(F.lit(0)), lambda done, b: F.concat(done, F.array(F.element_at(done, -1) + b["at"])))
+        moved = F.zip_with(
+            blocks,
+            F.slice(begins, F.lit(1), F.size(blocks)),
+            lambda b, at: F.transform(b["found"], lambda s: F.struct((s["start"] + at).alias("start"), (s["end"] + at).alias("end"))),
+        )
+        return F.flatten(moved)
+
+    return F.when(text.rlike(pattern), once(once(parts, in_blocks), joined)).otherwise(F.array().cast(_SPANS))
+
+
+def once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often and deep inside other functions it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def labelled_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -104,24 +128,22 @@ def secret_spans(
 
     ``assign`` are values given to a name such as ``password``, ``access`` and
     ``hex`` keys of known forms, ``random`` other tokens of 20 characters or more
-    whose log-likelihood ratio reaches ``least_ratio``. Null texts are empty and
+    whose log-likelihood ratio reaches ``least_ratio``. The time grows with the length of a text. Null texts are empty and
     have no spans; repeated rows keep their own.
     """
     text = F.col("text")
     found = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
         "id",
-        "text",
         spans(text, ASSIGN, group=2, least=6).alias("assign"),
         spans(text, ACCESS).alias("access"),
         spans(text, HEX).alias("hex"),
-        spans(text, TOKEN).alias("tokens"),
-    )
-    known = F.concat("assign", "access", "hex")
-    new = F.filter(
-        "tokens",
-        lambda t: ~F.exists(known, lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
-        & (log_ratio(F.substring(text, t["start"] + 1, t["end"] - t["start"]), ratios) >= least_ratio),
+        F.arrays_zip(
+            spans(text, LOOSE, group=3, least=20).alias("place"),
+            F.filter(F.regexp_extract_all(text, F.lit(LOOSE), F.lit(3)), lambda t: t != "").alias("token"),
+        ).alias("loose"),
     )
+    random = F.filter("loose", lambda t: ~t["token"].rlike(KNOWN) & (log_ratio(t["token"], ratios) >= least_ratio))
+    new = F.transform(random, lambda t: t["place"])
     return found.select("id", "assign", "access", "hex", new.alias("random"))
 
 

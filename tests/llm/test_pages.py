@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter
+from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,6 +25,57 @@ def test_marked_article_keeps_short_lines():
     assert main_text(page) == f"Title & more\n{LONG}\nOf.\na < b"
 
 
+def test_names_of_subjects_stay():
+    parts = ['<section id="related-work">', '<div class="search-engines">', '<section id="search">', '<div class="elementor-widget">']
+    named = "".join(f"{part}<p>{n} {LONG}</p></{part[1:].split()[0]}>" for n, part in enumerate(parts))
+    asides = ['<div id="comments">', '<div class="x related-posts">', '<div class="shareButtons">', '<ul role="navigation">']
+    left = "".join(f"{part}<p>{LONG}</p></{part[1:].split()[0]}>" for part in asides)
+    expected = "\n".join(f"{n} {LONG}" for n in range(len(parts)))
+    assert main_text(f"<article>{named}{left}</article>") == expected
+
+
+def test_links_around_the_text_of_an_article():
+    link, links = "<h1><a href=/>A linked title</a></h1>", "".join(f"<li><a href=/{k}>Tag {k}</a></li>" for k in range(5))
+    tags = "".join(f"\nTag {k}" for k in range(5))
+    page = f"<article>{link}<ul>{links}</ul><p>By X<p>{LONG}<ul>{links}</ul><p>{LONG}<p>End.<ul>{links}</ul></article>"
+    assert main_text(page) == f"A linked title\nBy X\n{LONG}{tags}\n{LONG}\nEnd."
+    assert main_text(f"<article>{link}</article><p>{LONG}") == "A linked title"
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.1"])
+def test_given_pages_equal_their_articles(spark, name):
+    """The pages of the tables hold one article each, whose blocks are read here by a plain parser."""
+
+    class Article(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.blocks, self.inside = [""], False
+
+        def handle_starttag(self, tag, attrs):
+            self.inside |= tag == "article"
+            self.blocks[-1] += " " if tag == "br" else ""
+            if tag not in ("b", "i", "a", "br", "em", "span"):
+                self.blocks.append("")
+
+        def handle_endtag(self, tag):
+            self.inside &= tag != "article"
+            if tag not in ("b", "i", "a", "em", "span"):
+                self.blocks.append("")
+
+        def handle_data(self, data):
+            self.blocks[-1] += data if self.inside else ""
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    expected = Counter()
+    for row in pq.read_table(f"{root}/pages.parquet").to_pylist():
+        parser = Article()
+        parser.feed(row["html"] or "")
+        parser.close()
+        blocks = [" ".join(block.split()) for block in parser.blocks]
+        expected[row["page_id"], "\n".join(filter(None, blocks))] += 1
+    assert Counter((r.page_id, r.text) for r in queries.page_main_texts(spark, root).collect()) == expected
+
+
 def test_unmarked_page_takes_the_surge():
     menu = "".join(f'<div><a href="/{k}">Section number {k} of the site with a long name</a></div>' for k in range(9))
     page = f"{menu}<div>{LONG}</div><div>Short.</div><div>{LONG}</div>{menu}<div class='cookie-notice'>{LONG}</div>"
