@@ -56,14 +56,3 @@ def as_java_double_text(c: Column) -> Column:
 def exact_text(c: Column) -> Column:
     """A number printed exactly in plain decimal notation (integers without a point)."""
     return c.cast("string")
-
-
-def month_of(day: str | Column) -> Column:
-    """First day of the calendar month of a date."""
-    c = F.col(day) if isinstance(day, str) else day
-    return F.trunc(c, "month")
-
-
-def normalised_text(c: Column) -> Column:
-    """Trimmed, inner white space collapsed to one space, lower-cased."""
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))

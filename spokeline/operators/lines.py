@@ -14,7 +14,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeline.functions.columns import gross_value, net_value
 from spokeline.model import Period, Tables
 
 LINE_KEY = ["order_id", "item_id"]
@@ -49,16 +48,6 @@ def distinct_lines(items: DataFrame) -> DataFrame:
     return items.groupBy(*LINE_KEY).agg(*_earliest(items, LINE_KEY, line_columns))
 
 
-def earliest_copies(items: DataFrame) -> DataFrame:
-    """Each line once, as its earliest-loaded copy, with its ``loaded_at`` and the number of extra copies."""
-    line_columns = [c for c in items.columns if c not in (*LINE_KEY, "loaded_at")]
-    return items.groupBy(*LINE_KEY).agg(
-        *_earliest(items, LINE_KEY, line_columns),
-        F.min("loaded_at").alias("loaded_at"),
-        (F.count(F.lit(1)) - 1).cast("bigint").alias("copies"),
-    )
-
-
 def lines_of(orders: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
     """Lines of the given orders, each once as its earliest-loaded copy.
 
@@ -82,11 +71,6 @@ def period_lines(t: Tables, period: Period, order_columns: tuple[str, ...] = ("o
     return lines_of(orders, t.order_items.select(*ITEM_COLUMNS))
 
 
-def with_values(lines: DataFrame) -> DataFrame:
-    """Adds ``gross_value`` and ``net_value`` for each line."""
-    return lines.withColumn("gross_value", gross_value()).withColumn("net_value", net_value())
-
-
 def with_brand(lines: DataFrame, t: Tables, how: str = "inner") -> DataFrame:
     """Adds the product's ``brand_id`` and ``brand_name`` (and ``category_id``)."""
     products = t.products.select("product_id", "product_name", "brand_id", "category_id")

@@ -388,11 +388,23 @@ WHERE reason IS NOT NULL
 """
 
 
-def _integrity_sql() -> str:
-    from spokeline.plans.quality import LINKS
+_REFERENCES = """
+store_orders.customer_id customers.customer_id
+store_orders.store_id stores.store_id
+store_orders.staff_id staffs.staff_id
+order_items.order_id store_orders.order_id
+order_items.product_id products.product_id
+products.brand_id brands.brand_id
+products.category_id categories.category_id
+staffs.store_id stores.store_id
+staffs.manager_id staffs.staff_id
+"""
 
+
+def _integrity_sql() -> str:
     parts = []
-    for child, ccol, parent, pcol in LINKS:
+    for reference in _REFERENCES.split("\n")[1:-1]:
+        child, ccol, parent, pcol = reference.replace(".", " ").split()
         parts.append(
             f"""SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent,
        CAST(COUNT(*) AS BIGINT) AS child_rows,

@@ -30,8 +30,11 @@ LATE_LINE = "order_id bigint, item_id int, line_loaded_at timestamp"
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``<folder>/<table>*.parquet``, files or folders of part files, as a stream with the declared schema."""
-    reader = spark.readStream.schema(declared_schema(table))
+    """``<folder>/<table>*.parquet``, files or folders of part files, as a stream with the declared schema.
+
+    Files that are older than those read before count too; Spark skips them after a week by default.
+    """
+    reader = spark.readStream.schema(declared_schema(table)).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{folder}/{table}*.parquet")

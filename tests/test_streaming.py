@@ -3,6 +3,7 @@ midway, end with the same tables as batch computations over all rows."""
 
 import os
 import shutil
+import time
 
 import duckdb
 import pyarrow.parquet as pq
@@ -169,3 +170,16 @@ def test_tables_stored_as_folders_with_disagreeing_copies(spark, scratch):
         QUALIFY row_number() OVER (PARTITION BY order_id, item_id ORDER BY loaded_at) = 1"""
     expected = STORE_DAILY_SQL.replace("SELECT DISTINCT order_id, item_id, quantity, list_price, discount FROM order_items", first_copies)
     assert_same_rows(got.collect(), duckdb_rows(root, expected), "folders")
+
+
+def test_files_older_than_those_read_before(spark, scratch):
+    folder, out = f"{scratch}/in", f"{scratch}/out"
+    lines = pq.read_table(f"{data_root()}/odd/order_items.parquet")
+    os.makedirs(folder)
+    for name, rows, age in (("new", lines[:9], 0), ("old", lines[9:], 400)):
+        path = f"{folder}/order_items-{name}.parquet"
+        pq.write_table(rows, path)
+        os.utime(path, (time.time() - age * 86400,) * 2)
+        stream = SJ.table_stream(spark, folder, "order_items").writeStream.option("checkpointLocation", f"{scratch}/at")
+        stream.trigger(availableNow=True).start(out).awaitTermination()
+    assert spark.read.parquet(out).count() == len(lines)
