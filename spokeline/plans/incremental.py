@@ -13,8 +13,8 @@ alone or with others, also after a run that stopped halfway: its arrivals are kn
 then, and its changes are the rows already there, which count once.
 
 A line counts on the day on which both it and its order have arrived; until then it
-waits in ``arrived_lines``. Earlier state is only probed by the range of the load's
-order ids, which the Parquet scan turns into skipped files. The result table is the
+waits in ``arrived_lines``. Earlier state is stored in the order of its order ids and only
+read near those of the load. The result table is the
 sum (or min and max) of the deltas per key: a small aggregate over few rows per key.
 """
 
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.columns import net_value
 from spokeline.model import Tables, parse_day
+from spokeline.operators.id_ranges import rows_near
 from spokeline.operators.stored import path_exists
 
 LINE_KEY = ["order_id", "item_id"]
@@ -51,14 +52,6 @@ def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _in_range(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose order id lies within the min/max order id of ``ids``."""
-    bounds = ids.agg(F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
-    if bounds["lo"] is None:
-        return df.limit(0)
-    return df.where(F.col("order_id").between(bounds["lo"], bounds["hi"]))
-
-
 def _arrive(rows: DataFrame, keys: list[str], path: str, schema: str, a: _dt.date, b: _dt.date) -> tuple[DataFrame, DataFrame]:
     """Store what arrives on the days ``a`` .. ``b`` for the first time; return earlier arrivals and these."""
     spark = rows.sparkSession
@@ -72,7 +65,8 @@ def _arrive(rows: DataFrame, keys: list[str], path: str, schema: str, a: _dt.dat
         .groupBy(*keys)
         .agg(*[F.min_by(c, "loaded_at").alias(c) for c in values], F.to_date(F.min("loaded_at")).alias("load_day"))
     )
-    new.join(_in_range(stored, new).select(*keys), keys, "left_anti").write.mode("append").parquet(path)
+    first_seen = new.join(rows_near(stored, new).select(*keys), keys, "left_anti")
+    first_seen.sortWithinPartitions("order_id").write.mode("append").parquet(path)
     stored = _read_state(spark, path, schema)
     return stored.where(F.col("load_day") < F.lit(a)), stored.where(F.col("load_day").between(F.lit(a), F.lit(b)))
 
@@ -92,15 +86,15 @@ def merge_load(t: Tables, state: str, first_day: str | _dt.date, last_day: str |
     old_orders, new_orders = _arrive(t.store_orders, ["order_id"], f"{state}/arrived_orders", ORDER_STATE, a, b)
     old_lines, new_lines = _arrive(t.order_items, LINE_KEY, f"{state}/arrived_lines", LINE_STATE, a, b)
 
-    known = _in_range(old_orders, new_lines)
-    waiting = _in_range(old_lines, new_orders)
+    known = rows_near(old_orders, new_lines)
+    waiting = rows_near(old_lines, new_orders)
 
     def match(lines: DataFrame, orders: DataFrame) -> DataFrame:
         both = lines.withColumnRenamed("load_day", "line_day").join(orders, "order_id")
         return both.withColumn("load_day", F.greatest("load_day", "line_day")).drop("line_day")
 
     lines = match(new_lines, known.unionByName(new_orders)).unionByName(match(waiting, new_orders))
-    begun = _in_range(old_lines, new_lines).join(known.select("order_id"), "order_id", "left_semi")
+    begun = rows_near(old_lines, new_lines).join(known.select("order_id"), "order_id", "left_semi")
     return Merged(lines, new_orders, begun.select("order_id").distinct())
 
 

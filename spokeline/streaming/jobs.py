@@ -19,14 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from spokeline.functions.columns import gross_value, net_value
+from spokeline.operators.id_ranges import rows_near
 from spokeline.operators.stored import path_exists, store
 from spokeline.sources.files import declared_schema
 
 LINE_KEY = ["order_id", "item_id"]
 ARRIVAL = "is_header boolean, order_id bigint, item_id int, loaded_at timestamp"
-LATE_LINE = "order_id bigint, item_id int, line_loaded_at timestamp"
+ALERT = ["product_id", "first_sale_date", "first_store_id"]
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,17 +61,11 @@ def _append_new_lines(output: str):
         )
         if path_exists(spark, output):
             done = spark.read.schema(batch.schema).parquet(output).select(*LINE_KEY)
-            bounds = first.agg(F.min("order_id"), F.max("order_id")).first()
-            if bounds[0] is None:
-                return
-            # Keys already written: the range filter reaches the Parquet scan,
-            # which skips files whose order ids lie outside the batch.
-            done = done.where(F.col("order_id").between(bounds[0], bounds[1]))
-            first = first.join(done, LINE_KEY, "left_anti")
-        # A replayed batch finds its own keys already written and appends nothing.
-        first.select("order_id", "item_id", "product_id", "quantity", "list_price", "discount", "loaded_at").write.mode(
-            "append"
-        ).parquet(output)
+            first = first.join(rows_near(done, batch.select("order_id")), LINE_KEY, "left_anti")
+        # A replayed batch finds its own keys already written and appends nothing. In the order of their
+        # ids, later batches can skip most of the rows.
+        first = first.select("order_id", "item_id", "product_id", "quantity", "list_price", "discount", "loaded_at")
+        first.sortWithinPartitions("order_id").write.mode("append").parquet(output)
 
     return handle
 
@@ -226,6 +222,19 @@ def _append_batch(log: str):
     return handle
 
 
+def _append_unlogged(rows: DataFrame, keys: list[str], log: str, batch_id: int) -> None:
+    """Log the rows whose ``keys`` no earlier micro-batch has logged."""
+    if path_exists(rows.sparkSession, log):
+        # A replayed batch replaces its own rows, so only those of earlier batches count as logged.
+        logged = rows.sparkSession.read.schema(StructType([*rows.schema, StructField("batch_id", LongType())])).parquet(log)
+        logged = logged.where(F.col("batch_id") < batch_id).select(*keys)
+        rows = rows.join(logged, [rows[c].eqNullSafe(logged[c]) for c in keys], "left_anti")
+    # Written elsewhere first: the rows are compared with the log that they are added to.
+    new = store(rows, "unlogged")
+    _append_batch(log)(new.rows, batch_id)
+    new.discard()
+
+
 def streaming_new_product_alerts(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Announce each product's first sale, re-announcing it when a late line shows an earlier one.
 
@@ -240,7 +249,7 @@ def streaming_new_product_alerts(spark: SparkSession, source: str, work: str, ma
     log = f"{work}/new_product_alert_log"
     q = (
         alerts.writeStream.outputMode("update")
-        .foreachBatch(_append_batch(log))
+        .foreachBatch(lambda batch, batch_id: _append_unlogged(batch, ALERT, log, batch_id))
         .option("checkpointLocation", f"{work}/_checkpoints/new_product_alerts")
         .trigger(availableNow=True)
         .start()
@@ -272,14 +281,7 @@ def _log_late_lines(arrived: str, log: str, wait: Column):
         latest = [F.max(F.when(F.col("is_header") == kind, F.col("loaded_at"))) for kind in (True, False)]
         reached = arrivals.agg(F.when(latest[0] < latest[1], latest[0]).otherwise(latest[1]).alias("reached"))
         late = _late_lines(arrivals, wait).drop("header_arrived_at").join(F.broadcast(reached), F.col("line_loaded_at") + wait < F.col("reached"))
-        late = late.drop("reached")
-        if path_exists(spark, log):
-            # A replayed batch replaces its own flags, so only those of earlier batches count as logged.
-            logged = spark.read.schema(f"{LATE_LINE}, batch_id bigint").parquet(log).where(F.col("batch_id") < batch_id)
-            same = [late[c].eqNullSafe(logged[c]) for c in LINE_KEY]
-            late = late.join(logged, same, "left_anti")
-        # Written elsewhere first: the flags are read from the log that they are added to.
-        _append_batch(log)(store(late, "late-lines").rows, batch_id)
+        _append_unlogged(late.drop("reached"), LINE_KEY, log, batch_id)
 
     return handle
 

@@ -110,6 +110,9 @@ def test_new_product_alerts_after_restart(spark, scratch, source_root):
            WHERE i.product_id IS NOT NULL GROUP BY i.product_id""",
     )
     assert_same_rows(got.collect(), expected, "new_product_alerts")
+    # No sale is announced twice.
+    log = spark.read.parquet(f"{scratch}/work/new_product_alert_log").drop("batch_id")
+    assert log.count() == log.distinct().count()
 
 
 def test_customer_brand_totals_after_restart(spark, scratch, source_root):
