@@ -128,6 +128,18 @@ def customer_retention_cohorts(spark: SparkSession, root: str | Tables) -> DataF
     return _f(read_tables(spark, root))
 
 
+def brand_switching(spark: SparkSession, root: str | Tables) -> DataFrame:
+    from spokeline.plans.switching import brand_switching as _f
+
+    return _f(read_tables(spark, root))
+
+
+def customer_value_scores(spark: SparkSession, root: str | Tables) -> DataFrame:
+    from spokeline.plans.scores import customer_value_scores as _f
+
+    return _f(read_tables(spark, root))
+
+
 # Products --------------------------------------------------------------------
 
 def new_product_report(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -186,6 +198,12 @@ def sales_per_staff(spark: SparkSession, root: str | Tables, start: str | None =
     return ST.sales_per_staff(read_tables(spark, root), _period(start, end))
 
 
+def open_order_backlog(spark: SparkSession, root: str | Tables, start: str = "2025-01-01", end: str = "2025-12-31") -> DataFrame:
+    from spokeline.plans.backlog import open_order_backlog as _f
+
+    return _f(read_tables(spark, root), _period(start, end))
+
+
 # XML -------------------------------------------------------------------------
 
 def customer_xml(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -264,6 +282,16 @@ def monthly_activity_summaries(
     return _run(spark, read_tables(spark, root), first, last, folder or output_path(spark, "monthly_summaries"))
 
 
+def store_month_summary_xml(
+    spark: SparkSession, root: str | Tables, first: str = "2025-01", last: str = "2025-12", folder: str | None = None
+) -> DataFrame:
+    """One file per store with its own activity summary of every month; returns their records read back."""
+    from spokeline.outputs import output_path
+    from spokeline.plans.store_files import store_month_summary_xml as _run
+
+    return _run(spark, read_tables(spark, root), first, last, folder or output_path(spark, "store_summaries"))
+
+
 def refresh_changed_summaries(
     spark: SparkSession,
     root: str | Tables,

@@ -119,10 +119,13 @@ def customer_name_address_groups(t: Tables) -> DataFrame:
     )
 
 
-def monthly_customer_brand_totals(t: Tables) -> DataFrame:
-    """The corrected customer report per calendar month over all history, without names."""
+def monthly_customer_brand_totals(t: Tables, by: tuple[str, ...] = ()) -> DataFrame:
+    """The corrected customer report per calendar month over all history, without names.
+
+    ``by`` names columns of the orders, such as the store, to total apart.
+    """
     orders = t.store_orders.where(F.col("customer_id").isNotNull()).select(
-        "order_id", "customer_id", F.trunc("order_date", "month").alias("month")
+        "order_id", "customer_id", F.trunc("order_date", "month").alias("month"), *by
     )
     from spokeline.operators.lines import lines_of
 
@@ -130,6 +133,6 @@ def monthly_customer_brand_totals(t: Tables) -> DataFrame:
     lines = lines.join(t.customers.select("customer_id"), "customer_id", "left_semi")
     return (
         with_brand(lines, t)
-        .groupBy("customer_id", "brand_name", "month")
+        .groupBy("customer_id", "brand_name", "month", *by)
         .agg(int_sum("quantity").alias("bicycles_purchased"), money_sum(gross_value(), 2).alias("order_value"))
     )

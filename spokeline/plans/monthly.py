@@ -60,12 +60,12 @@ def monthly_store_activity_report(t: Tables, months: list) -> DataFrame:
     )
 
 
-def monthly_customer_brand_report(t: Tables, months: list) -> DataFrame:
+def monthly_customer_brand_report(t: Tables, months: list, by: tuple[str, ...] = ()) -> DataFrame:
     """The corrected customer report for every month of ``months`` at once, with names and addresses."""
     from spokeline.functions.columns import full_name
     from spokeline.plans.customers import ADDRESS, monthly_customer_brand_totals
 
-    totals = monthly_customer_brand_totals(t.replace(store_orders=orders_of_months(t.store_orders, months)))
+    totals = monthly_customer_brand_totals(t.replace(store_orders=orders_of_months(t.store_orders, months)), by)
     people = t.customers.select("customer_id", full_name().alias("full_name"), *ADDRESS)
     return totals.join(people, "customer_id")
 
@@ -123,9 +123,11 @@ def monthly_activity_summaries(spark: SparkSession, t: Tables, first: str, last:
     )
 
 
-def monthly_new_products(t: Tables, first: str, last: str) -> DataFrame:
+def monthly_new_products(t: Tables, first: str, last: str, by: tuple[str, ...] = ()) -> DataFrame:
     """The new-product report for every month of a range, in one pass over the lines.
 
+    With ``by=("store_id",)`` stores that share a name stay apart.
+
     A product's first sale date over all lines of existing orders (null
     products ignored) fixes the one month in which it is new; that month's lines
     are then summed per product and store name with inner matches.
@@ -144,9 +146,10 @@ def monthly_new_products(t: Tables, first: str, last: str) -> DataFrame:
     )
     in_month = in_month.where(F.trunc("order_date", "month") == F.col("month"))
     rows = with_store_name(with_category(with_brand(in_month, t), t), t)
-    return rows.groupBy("month", "product_id", "store_name", "product_name", "brand_name", "category_name").agg(
+    return rows.groupBy("month", "product_id", "store_name", "product_name", "brand_name", "category_name", *by).agg(
         int_sum("quantity").alias("units_sold")
     ).select(
+        *by,
         "month",
         "product_id",
         "store_name",

@@ -521,3 +521,40 @@ FROM held x JOIN held y ON x.order_id = y.order_id AND x.product_id < y.product_
 JOIN per a ON a.product_id = x.product_id JOIN per b ON b.product_id = y.product_id
 GROUP BY x.product_id, y.product_id
 """
+
+# Brands of each purchase day against those of the customer's next one.
+BRAND_SWITCHING_SQL = f"""
+WITH bought AS (SELECT DISTINCT o.customer_id, o.order_date, b.brand_name
+                FROM store_orders o JOIN {_LINES} l ON l.order_id = o.order_id
+                JOIN products p ON p.product_id = l.product_id JOIN brands b ON b.brand_id = p.brand_id
+                WHERE o.customer_id IS NOT NULL),
+days AS (SELECT customer_id, order_date, LEAD(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS next_date
+         FROM (SELECT DISTINCT customer_id, order_date FROM bought))
+SELECT x.brand_name AS from_brand, y.brand_name AS to_brand, COUNT(*) AS steps, COUNT(DISTINCT d.customer_id) AS customers,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY x.brand_name) AS share
+FROM days d JOIN bought x ON x.customer_id = d.customer_id AND x.order_date = d.order_date
+JOIN bought y ON y.customer_id = d.customer_id AND y.order_date = d.next_date
+GROUP BY x.brand_name, y.brand_name
+"""
+
+# Every order against every day on which it waits.
+OPEN_ORDER_BACKLOG_SQL = """
+SELECT s.store_id, CAST(d.day AS DATE) AS day, COUNT(o.order_id) AS open_orders,
+       COUNT(o.order_id) FILTER (WHERE o.required_date < d.day) AS overdue_orders, MIN(o.order_date) AS oldest_order_date
+FROM stores s CROSS JOIN generate_series(DATE '2025-01-01', DATE '2025-12-31', INTERVAL 1 DAY) d(day)
+LEFT JOIN store_orders o ON o.store_id = s.store_id AND o.order_date <= d.day AND o.order_status <> 3
+     AND (o.shipped_date > d.day OR o.shipped_date IS NULL AND o.order_status <> 4)
+GROUP BY s.store_id, d.day
+"""
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH v AS (SELECT o.customer_id, MAX(o.order_date) AS last_order_date, COUNT(DISTINCT o.order_id) AS orders,
+                  COALESCE(SUM(l.quantity * l.list_price * (1 - l.discount)), 0) AS net_value
+           FROM store_orders o LEFT JOIN {_LINES} l ON l.order_id = o.order_id
+           WHERE o.customer_id IS NOT NULL GROUP BY o.customer_id)
+SELECT customer_id, last_order_date, orders, CAST(net_value AS DECIMAL(38,4)) AS net_value,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY last_order_date) - 1) // COUNT(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY orders) - 1) // COUNT(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY net_value) - 1) // COUNT(*) OVER () AS INT) AS value_score
+FROM v
+"""

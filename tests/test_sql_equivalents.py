@@ -46,6 +46,9 @@ CASES = {
     "monthly_new_products": Q.MONTHLY_NEW_PRODUCTS_SQL,
     "products_bought_together": Q.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_retention_cohorts": Q.CUSTOMER_RETENTION_COHORTS_SQL,
+    "brand_switching": Q.BRAND_SWITCHING_SQL,
+    "open_order_backlog": Q.OPEN_ORDER_BACKLOG_SQL,
+    "customer_value_scores": Q.CUSTOMER_VALUE_SCORES_SQL,
 }
 
 # Jobs that write tables before returning them, run with an output folder of the test's own.
