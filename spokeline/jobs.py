@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeline.model import Tables, as_period, parse_day
+from spokeline.model import Tables, as_period, month_starts, parse_day
 from spokeline.plans import customers as C
 from spokeline.plans import products as P
 from spokeline.plans import sales as S
@@ -204,6 +204,12 @@ def open_order_backlog(spark: SparkSession, root: str | Tables, start: str = "20
     return _f(read_tables(spark, root), _period(start, end))
 
 
+def store_demand_forecast(spark: SparkSession, root: str | Tables, first: str = "2025-07") -> DataFrame:
+    from spokeline.plans.forecast import store_demand_forecast as _f
+
+    return _f(read_tables(spark, root), month_starts(first, first)[0])
+
+
 # XML -------------------------------------------------------------------------
 
 def customer_xml(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
@@ -372,6 +378,26 @@ def merge_duplicate_customers(spark: SparkSession, root: str | Tables, folder: s
     return people.merge_duplicate_customers(read_tables(spark, root), folder or output_path(spark, "merged_customers"))
 
 
+def retire_inactive_customers(
+    spark: SparkSession,
+    root: str | Tables,
+    cutoff: str = "2023-01-01",
+    first: str = "2022-01",
+    last: str = "2022-12",
+    table: str | None = None,
+    summaries: str | None = None,
+) -> DataFrame:
+    """Remove the personal data of people inactive since ``cutoff`` from the customers and the monthly summaries."""
+    import uuid
+
+    from spokeline.outputs import output_path
+    from spokeline.plans.retention import retire_inactive_customers as _run
+
+    table = table or output_path(spark, f"retired_customers/{uuid.uuid4().hex}/customers.parquet")
+    summaries = summaries or output_path(spark, "monthly_summaries")
+    return _run(spark, read_tables(spark, root), parse_day(cutoff), first, last, table, summaries)
+
+
 # Estimates -------------------------------------------------------------------
 
 def approx_customers_served(spark: SparkSession, root: str | Tables, start: str | None = None, end: str | None = None) -> DataFrame:
