@@ -7,13 +7,16 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC days, adaptive execution (runtime broadcast of
-# small join sides, skew splitting, partition coalescing) and no web UI.
+# small join sides, skew splitting, partition coalescing), no web UI, and the state
+# of streams on disk, of which each micro-batch saves only its changes.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

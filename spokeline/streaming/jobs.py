@@ -9,16 +9,21 @@ Most jobs share one first stage, :func:`start_matched_lines`: each line taken
 once, joined to its order whichever arrives first (a stream-stream join with no
 time bound, so a line waits in state for its order however late it comes), and
 appended exactly once to a Parquet table by the file sink. Aggregating jobs
-then read that table as a stream, keep their totals in Spark's state store and
-rewrite their result table from the complete totals on every micro-batch, so a
-rerun of a batch after a failure rewrites the same table.
+then read that table as a stream and keep their totals in Spark's state store.
+Every micro-batch writes only the totals that it changed, to a partition of its
+own, and the newest row of each key counts. A rerun of a batch after a failure
+replaces its own partition.
+
+A session from :func:`spokeline.session.build_session` keeps state in RocksDB on
+the executors' disks, so it may outgrow their memory. Spark's own default, in
+memory, does for small shops.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from spokeline.functions.columns import gross_value, net_value
@@ -42,47 +47,50 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
     return reader.parquet(f"{folder}/{table}*.parquet")
 
 
-def _run(query: StreamingQuery) -> None:
+def _drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream until its sources are drained, from where the last run with this checkpoint stopped."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-# Line de-duplication ---------------------------------------------------------------
-
-def _append_new_lines(output: str):
+def _append_batch(log: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = [c for c in batch.columns if c not in LINE_KEY]
-        # The earliest copy within the micro-batch; copies loaded later in
-        # earlier batches were dropped then.
-        first = batch.groupBy(*LINE_KEY).agg(
-            *[F.min_by(c, "loaded_at").alias(c) for c in cols if c != "loaded_at"], F.min("loaded_at").alias("loaded_at")
-        )
-        if path_exists(spark, output):
-            done = spark.read.schema(batch.schema).parquet(output).select(*LINE_KEY)
-            first = first.join(rows_near(done, batch.select("order_id")), LINE_KEY, "left_anti")
-        # A replayed batch finds its own keys already written and appends nothing. In the order of their
-        # ids, later batches can skip most of the rows.
-        first = first.select("order_id", "item_id", "product_id", "quantity", "list_price", "discount", "loaded_at")
-        first.sortWithinPartitions("order_id").write.mode("append").parquet(output)
+        # One log partition per micro-batch; a replayed batch replaces its own partition.
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(log)
 
     return handle
 
 
+# Line de-duplication ---------------------------------------------------------------
+
+def first_copies_stream(lines: DataFrame) -> DataFrame:
+    """Each line in the micro-batch that first brings it, as the earliest copy there; for update mode.
+
+    The state holds when each line was first and last seen. Update mode passes on the lines
+    of the present micro-batch, and those seen at one time only are new in it.
+    """
+    values = [c for c in lines.columns if c not in (*LINE_KEY, "loaded_at")]
+    seen = lines.withColumn("batch_time", F.current_timestamp()).groupBy(*LINE_KEY).agg(
+        *[F.min_by(c, "loaded_at").alias(c) for c in values],
+        F.min("loaded_at").alias("loaded_at"),
+        F.min("batch_time").alias("first_seen"),
+        F.max("batch_time").alias("last_seen"),
+    )
+    return seen.where("first_seen = last_seen").drop("first_seen", "last_seen")
+
+
 def streaming_line_dedup(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Pass each line on once, as its first-arriving copy, appending new lines to ``output``."""
     lines = table_stream(spark, source, "order_items", max_files_per_trigger)
-    q = (
-        lines.writeStream.foreachBatch(_append_new_lines(output))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-    return spark.read.parquet(output)
+    new = first_copies_stream(lines)
+    _drain(new.writeStream.outputMode("update").foreachBatch(_append_batch(output)), checkpoint)
+    return spark.read.schema(new.schema).parquet(output).select(*new.columns)
 
 
 # Lines matched to their orders ----------------------------------------------------------
@@ -124,16 +132,8 @@ def start_matched_lines(
     """
     first_copies = f"{output}_first_copies"
     streaming_line_dedup(spark, source, first_copies, f"{checkpoint}_first_copies", max_files_per_trigger)
-    q = (
-        matched_lines_stream(spark, source, first_copies, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    matched = matched_lines_stream(spark, source, first_copies, max_files_per_trigger)
+    _drain(matched.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
 
 
 def _matched_schema(spark: SparkSession):
@@ -155,22 +155,17 @@ def matched_table_stream(spark: SparkSession, matched: str) -> DataFrame:
     return spark.readStream.schema(_matched_schema(spark)).parquet(matched)
 
 
-def _rewrite_table(output: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    return handle
+def _upsert_totals(totals: DataFrame, keys: list[str], output: str, checkpoint: str) -> DataFrame:
+    """Keep the table ``output`` of streamed ``totals`` current; return it as it stands after the run."""
+    _drain(totals.writeStream.outputMode("update").foreachBatch(_append_batch(output)), checkpoint)
+    versions = StructType([*totals.schema, StructField("batch_id", LongType())])
+    return current_totals(totals.sparkSession.read.schema(versions).parquet(output), keys)
 
 
-def _run_complete(df: DataFrame, output: str, checkpoint: str) -> None:
-    q = (
-        df.writeStream.outputMode("complete")
-        .foreachBatch(_rewrite_table(output))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+def current_totals(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of each key in a table of totals that micro-batches write their changes to."""
+    values = [c for c in versions.columns if c not in (*keys, "batch_id")]
+    return versions.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def streaming_store_daily_sales(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -190,9 +185,9 @@ def streaming_store_daily_sales(spark: SparkSession, source: str, work: str, max
         F.sum("line_n").cast("bigint").alias("lines"),
         F.sum("net").cast("decimal(38,4)").alias("net_sales"),
     )
-    output = f"{work}/store_daily_sales"
-    _run_complete(totals.where(F.col("orders") > 0), output, f"{work}/_checkpoints/store_daily_sales")
-    return spark.read.parquet(output)
+    with_orders = totals.where(F.col("orders") > 0)
+    checkpoint = f"{work}/_checkpoints/store_daily_sales"
+    return _upsert_totals(with_orders, ["store_id", "order_date"], f"{work}/store_daily_sales", checkpoint)
 
 
 def streaming_customer_brand_totals(
@@ -207,19 +202,8 @@ def streaming_customer_brand_totals(
         F.sum("quantity").cast("bigint").alias("bicycles_purchased"),
         F.sum(gross_value()).cast("decimal(38,2)").alias("order_value"),
     )
-    output = f"{work}/customer_brand_totals"
-    _run_complete(totals, output, f"{work}/_checkpoints/customer_brand_totals")
-    return spark.read.parquet(output)
-
-
-def _append_batch(log: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # One log partition per micro-batch; a replayed batch replaces its own partition.
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(log)
-
-    return handle
+    checkpoint = f"{work}/_checkpoints/customer_brand_totals"
+    return _upsert_totals(totals, ["customer_id", "brand_name"], f"{work}/customer_brand_totals", checkpoint)
 
 
 def _append_unlogged(rows: DataFrame, keys: list[str], log: str, batch_id: int) -> None:
@@ -247,14 +231,11 @@ def streaming_new_product_alerts(spark: SparkSession, source: str, work: str, ma
     first = lines.groupBy("product_id").agg(F.min(F.struct("order_date", "store_id")).alias("first"))
     alerts = first.select("product_id", F.col("first.order_date").alias("first_sale_date"), F.col("first.store_id").alias("first_store_id"))
     log = f"{work}/new_product_alert_log"
-    q = (
-        alerts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _append_unlogged(batch, ALERT, log, batch_id))
-        .option("checkpointLocation", f"{work}/_checkpoints/new_product_alerts")
-        .trigger(availableNow=True)
-        .start()
+    changed = alerts.writeStream.outputMode("update")
+    _drain(
+        changed.foreachBatch(lambda batch, batch_id: _append_unlogged(batch, ALERT, log, batch_id)),
+        f"{work}/_checkpoints/new_product_alerts",
     )
-    _run(q)
     return current_alerts(spark.read.parquet(log))
 
 
@@ -273,15 +254,37 @@ def _late_lines(arrivals: DataFrame, wait: Column) -> DataFrame:
 
 
 def _log_late_lines(arrived: str, log: str, wait: Column):
+    """Log the lines whose wait has ended, looking only at those that this micro-batch can bear on.
+
+    These are the lines that it brings, and the earlier ones whose wait ended since the last
+    micro-batch. Stored arrivals are read near their order ids.
+    """
+    latest = f"{arrived}_latest"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        _append_batch(arrived)(batch, batch_id)
+        _append_batch(arrived)(batch.sortWithinPartitions("order_id"), batch_id)
         arrivals = spark.read.schema(f"{ARRIVAL}, batch_id bigint").parquet(arrived)
+        ours = F.col("batch_id") == batch_id
+        newest = [F.max(F.when(F.col("is_header") == kind, F.unix_micros("loaded_at"))) for kind in (True, False)]
+        _append_batch(latest)(arrivals.where(ours).agg(newest[0].alias("header"), newest[1].alias("line")), batch_id)
+
         # A wait has ended once both streams have come past its end.
-        latest = [F.max(F.when(F.col("is_header") == kind, F.col("loaded_at"))) for kind in (True, False)]
-        reached = arrivals.agg(F.when(latest[0] < latest[1], latest[0]).otherwise(latest[1]).alias("reached"))
-        late = _late_lines(arrivals, wait).drop("header_arrived_at").join(F.broadcast(reached), F.col("line_loaded_at") + wait < F.col("reached"))
-        _append_unlogged(late.drop("reached"), LINE_KEY, log, batch_id)
+        marks = spark.read.schema("header bigint, line bigint, batch_id bigint").parquet(latest)
+        before, now = (
+            tuple(marks.where(F.col("batch_id") < upto).agg(F.max("header"), F.max("line")).first())
+            for upto in (batch_id, batch_id + 1)
+        )
+        if None in now:
+            return
+        ended = F.timestamp_micros(F.lit(min(now))) - wait
+        since = F.lit(True) if None in before else F.col("loaded_at") >= F.timestamp_micros(F.lit(min(before))) - wait
+        touched = arrivals.where(~F.col("is_header") & (F.col("loaded_at") < ended) & (ours | since))
+        touched = store(touched.select("order_id").distinct(), "ended-waits")
+        near = rows_near(arrivals, touched.rows).join(touched.rows, "order_id", "left_semi")
+        late = _late_lines(near, wait).drop("header_arrived_at").where(F.col("line_loaded_at") < ended)
+        _append_unlogged(late, LINE_KEY, log, batch_id)
+        touched.discard()
 
     return handle
 
@@ -306,12 +309,6 @@ def late_order_headers(
     )
     wait = F.expr(f"INTERVAL {int(wait_days)} DAYS")
     arrived = f"{work}/order_arrivals"
-    q = (
-        lines.unionByName(headers)
-        .writeStream.foreachBatch(_log_late_lines(arrived, f"{work}/late_order_log", wait))
-        .option("checkpointLocation", f"{work}/_checkpoints/order_arrivals")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
+    arrivals = lines.unionByName(headers).writeStream
+    _drain(arrivals.foreachBatch(_log_late_lines(arrived, f"{work}/late_order_log", wait)), f"{work}/_checkpoints/order_arrivals")
     return _late_lines(spark.read.schema(ARRIVAL).parquet(arrived), wait)

@@ -11,6 +11,7 @@ import pytest
 
 from conftest import data_root
 from helpers import assert_same_rows, duckdb_rows
+from spokeline.session import JOB_SETTINGS
 from spokeline.sources.files import read_tables
 from spokeline.streaming import jobs as SJ
 
@@ -72,9 +73,23 @@ GROUP BY o.store_id, o.order_date
 def test_store_daily_sales_after_restart(spark, scratch, source_root):
     got = _resume_run(lambda s, w: SJ.streaming_store_daily_sales(spark, s, w, max_files_per_trigger=2), scratch, source_root)
     assert_same_rows(got.collect(), duckdb_rows(source_root, STORE_DAILY_SQL), "store_daily_sales")
+    # Each micro-batch writes the days that it changed, not the whole table.
+    written = spark.read.parquet(f"{scratch}/work/store_daily_sales").groupBy("batch_id").count().orderBy("batch_id").collect()
+    assert len(written) > 2 and written[-1]["count"] < got.count() / 2
 
 
-def test_line_dedup_after_restart(spark, scratch, source_root):
+@pytest.fixture
+def state_on_disk(spark):
+    """The settings for the state of streams that the library's own sessions have."""
+    ours = {k: v for k, v in JOB_SETTINGS.items() if "stateStore" in k}
+    for k, v in ours.items():
+        spark.conf.set(k, v)
+    yield
+    for k in ours:
+        spark.conf.unset(k)
+
+
+def test_line_dedup_after_restart(spark, scratch, source_root, state_on_disk):
     def run(src, work):
         return SJ.streaming_line_dedup(spark, src, f"{work}/out", f"{work}/ckpt", max_files_per_trigger=2)
 
