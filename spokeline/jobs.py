@@ -252,12 +252,12 @@ def activity_summary_xml(
 ) -> DataFrame:
     """Whole job: build the three reports, write them as one XML file, return its records read back."""
     from spokeline.outputs import output_path
-    from spokeline.plans.xml_report import summary_fragments
-    from spokeline.sinks.xml_file import read_summary_records, write_fragments
+    from spokeline.plans.xml_report import write_summary
+    from spokeline.sinks.xml_file import read_summary_records
 
     period = _period(start, end)
     target = path or output_path(spark, "activity_summary_compat.xml" if compat else "activity_summary.xml")
-    write_fragments(summary_fragments(spark, read_tables(spark, root), period, compat), target)
+    write_summary(spark, read_tables(spark, root), period, target, compat)
     return read_summary_records(spark, target)
 
 
@@ -270,11 +270,11 @@ def activity_summary_xml_compat(
 def write_summary_file(spark: SparkSession, root: str | Tables, path: str | None = None) -> DataFrame:
     """Write the default quarter's summary fragments as one file; return its lines with positions."""
     from spokeline.outputs import output_path
-    from spokeline.plans.xml_report import summary_fragments
-    from spokeline.sinks.xml_file import read_lines_with_position, write_fragments
+    from spokeline.plans.xml_report import write_summary
+    from spokeline.sinks.xml_file import read_lines_with_position
 
     target = path or output_path(spark, "summary_fragments.xml")
-    write_fragments(summary_fragments(spark, read_tables(spark, root), _period(None, None)), target)
+    write_summary(spark, read_tables(spark, root), _period(None, None), target)
     return read_lines_with_position(spark, target)
 
 

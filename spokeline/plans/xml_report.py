@@ -31,9 +31,12 @@ from pyspark.sql import functions as F
 from spokeline.functions.columns import as_java_double_text, exact_text
 from spokeline.functions.xml import element, leaf, siblings, sort_key
 from spokeline.model import Period, Tables
+from spokeline.operators.lines import ITEM_COLUMNS, orders_in_period
+from spokeline.operators.stored import store
 from spokeline.plans.customers import customer_brand_report, customer_brand_report_compat
 from spokeline.plans.products import new_product_report
 from spokeline.plans.stores import store_activity_report, store_activity_report_compat
+from spokeline.sinks.xml_file import write_fragments
 
 FRAGMENT_SCHEMA = "section int, sort_key struct<id1:bigint,id2:bigint,text:string>, xml string"
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
@@ -153,8 +156,14 @@ def document_tags(period: Period, compat: bool = False) -> list[tuple[int, str]]
     ]
 
 
-def summary_fragments(spark: SparkSession, t: Tables, period: Period, compat: bool = False) -> DataFrame:
-    """All fragments of the activity summary for ``period``, in either layout."""
+def summary_fragments(
+    spark: SparkSession, t: Tables, period: Period, compat: bool = False, period_items: DataFrame | None = None
+) -> DataFrame:
+    """All fragments of the activity summary for ``period``, in either layout.
+
+    ``period_items`` may give the rows of ``order_items`` that belong to the period's orders, for
+    the reports that need no others.
+    """
     if compat:
         customers = customer_xml_compat(customer_brand_report_compat(t, period))
         products = new_product_xml(new_product_report(t, period, null_aware=True))
@@ -162,9 +171,10 @@ def summary_fragments(spark: SparkSession, t: Tables, period: Period, compat: bo
         customer_key = sort_key(text=F.col("brand_name"))
         product_section = 12
     else:
-        customers = customer_xml(customer_brand_report(t, period))
+        within = t if period_items is None else t.replace(order_items=period_items)
+        customers = customer_xml(customer_brand_report(within, period))
         products = new_product_xml(new_product_report(t, period))
-        stores = store_xml(store_activity_report(t, period))
+        stores = store_xml(store_activity_report(within, period))
         customer_key = sort_key(F.col("customer_id"), text=F.col("brand_name"))
         product_section = 7
     parts = [
@@ -177,3 +187,21 @@ def summary_fragments(spark: SparkSession, t: Tables, period: Period, compat: bo
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_summary(spark: SparkSession, t: Tables, period: Period, path: str, compat: bool = False) -> None:
+    """Write the activity summary for ``period`` as one file at ``path``.
+
+    The period's lines are picked from the whole line table once and stored, as both
+    the customer and the store report read them. The compatible customer report counts
+    lines of all time, so that layout has nothing to share.
+    """
+    if compat:
+        write_fragments(summary_fragments(spark, t, period, compat), path)
+        return
+    orders = orders_in_period(t.store_orders, period).select("order_id")
+    items = store(t.order_items.select(*ITEM_COLUMNS).join(orders, "order_id", "left_semi"), "period-lines")
+    try:
+        write_fragments(summary_fragments(spark, t, period, period_items=items.rows), path)
+    finally:
+        items.discard()
