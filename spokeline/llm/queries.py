@@ -161,6 +161,7 @@ def archived_pages(spark: SparkSession, root: str, path: str | None = None) -> D
         "record_id", "type", "refers_to", "complete",
         F.octet_length("payload").cast("bigint").alias("bytes"), F.sha2("payload", 256).alias("digest"),
     )
+    read = store(read, "archive-records").rows  # used three times, without the payloads
     stored = read.where("type = 'response'")
     responses = stored.select(
         page_id("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),

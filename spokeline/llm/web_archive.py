@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spokeline.llm.corpus import slices
 from spokeline.llm.key_filter import MATCHED, key_filter, matched
+from spokeline.operators.stored import store
 
 BREAK = b"\r\n\r\n"
 CHUNK_BYTES = 16 << 10
@@ -89,24 +90,23 @@ def with_revisits(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     """``pages`` (``row, id, url, payload``) with ``digest`` and ``refers_to``.
 
     Of equal payloads of at least ``least_bytes`` bytes, the page with the
-    smallest id is stored and the others refer to it by ``<id>.<row>``. Only
-    pages whose payload may occur twice are shuffled.
+    smallest id is stored and the others refer to it by ``<id>.<row>``. Digests
+    are compared without the payloads, and only pages that may refer to another
+    one are shuffled, by row number, however often a payload occurs.
     """
-    pages = pages.withColumn("digest", F.sha2("payload", 256)).withColumn("key", F.xxhash64("digest"))
+    digest = F.sha2("payload", 256).alias("digest")
+    long = pages.where(F.octet_length("payload") >= least_bytes)
+    known = store(long.select("row", "id", digest), "page-digests").rows
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
-    groups = (
-        pages.where(F.octet_length("payload") >= least_bytes)
-        .groupBy("digest", "key")
-        .agg(first, F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-    )
-    marked = matched(pages, F.col("key"), key_filter(groups.select("key")))
-    again = F.when(F.col("first.row") != F.col("row"), page_name(F.col("first.id"), F.col("first.row")))
-    columns = ["row", "id", "url", "payload", "digest"]
+    groups = known.groupBy("digest").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = known.join(groups, "digest").where(F.col("first.row") != F.col("row"))
+    again = store(again.select("row", page_name(F.col("first.id"), F.col("first.row")).alias("refers_to")), "revisits").rows
+    marked = matched(pages, F.col("row"), key_filter(again.select("row")))
+    columns = ["row", "id", "url", "payload", digest]
     return (
         marked.where(MATCHED)
-        .join(groups.select("digest", "first"), "digest", "left")
-        .select(*columns, again.alias("refers_to"))
+        .join(again, "row", "left")
+        .select(*columns, "refers_to")
         .union(marked.where(~F.col(MATCHED)).select(*columns, F.lit(None).cast("string")))
     )
 
