@@ -166,7 +166,8 @@ def _read_totals(like: DataFrame, output: str) -> DataFrame:
 def current_totals(versions: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row of each key in a table of totals that micro-batches write their changes to."""
     values = [c for c in versions.columns if c not in (*keys, "batch_id")]
-    return versions.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+    # Most keys have few versions, so these are collapsed after the shuffle only.
+    return versions.repartition(*keys).groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
 
 
 def streaming_store_daily_sales(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
