@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from spokeline.functions.xml import sort_key
 from spokeline.model import Tables, month_period, month_starts
-from spokeline.plans.xml_report import customer_xml, document_tags, new_product_xml, store_xml
+from spokeline.operators.stored import store
+from spokeline.plans.xml_report import (
+    customer_xml,
+    customer_xml_compat,
+    document_tags,
+    new_product_xml,
+    store_xml,
+    store_xml_compat,
+)
 from spokeline.sinks.xml_file import write_ordered_text_per_file
 
 
@@ -89,14 +97,38 @@ def customer_and_store_records(t: Tables, months: list) -> DataFrame:
     )
 
 
-def write_month_files(records: DataFrame, months: list, folder: str) -> list[str]:
-    """Write ``<folder>/YYYY-MM.xml`` for each of ``months`` from its records, in one sorted, month-partitioned write."""
-    tags = [
-        (m, section, (None, None, None), xml) for m in months for section, xml in document_tags(month_period(m), compat=False)
-    ]
+def compat_records(t: Tables, first: str, last: str, all_items: DataFrame | None = None) -> DataFrame:
+    """``(month, section, sort_key, xml)`` of all records of every month of a range, in the original layout and numbers.
+
+    The per-brand totals over all lines, which each month's customers are multiplied with, are computed once.
+    ``all_items`` gives these lines if ``t`` has only those of orders up to the range's end; nothing else needs others.
+    """
+    from spokeline.plans.customers import brand_report_compat, identity_order_counts
+    from spokeline.plans.stores import customer_sales, store_report_compat
+
+    by = ("month",)
+    orders = orders_of_months(t.store_orders, month_starts(first, last)).withColumn("month", F.trunc("order_date", "month"))
+    ever = t if all_items is None else t.replace(order_items=all_items)
+    customers = customer_xml_compat(brand_report_compat(identity_order_counts(orders, t, by), ever, by), by)
+    stores = store_xml_compat(store_report_compat(customer_sales(orders, t, by), t, by), by)
+    # A line with a null product empties the new products of every later month.
+    without = t.order_items.where(F.col("product_id").isNull()).select("order_id")
+    until = t.store_orders.join(without, "order_id").agg(F.trunc(F.min("order_date"), "month").alias("until"))
+    products = monthly_new_products(t, first, last).join(F.broadcast(until), F.expr("until is null or month <= until"))
+    products = new_product_xml(products, by)
+    return (
+        _month_records(customers, 4, sort_key(text=F.col("brand_name")))
+        .unionByName(_month_records(stores, 10, sort_key(F.col("store_id"), F.col("customer_id"))))
+        .unionByName(_month_records(products, 12, sort_key(F.col("product_id"), text=F.col("store_name"))))
+    )
+
+
+def write_month_files(records: DataFrame, months: list, folder: str, compat: bool = False, prefix: str = "") -> list[str]:
+    """Write ``<folder>/<prefix>YYYY-MM.xml`` for each of ``months`` from its records, in one sorted, month-partitioned write."""
+    tags = [(m, section, (None, None, None), xml) for m in months for section, xml in document_tags(month_period(m), compat)]
     schema = "month date, section int, sort_key struct<id1:bigint,id2:bigint,text:string>, xml string"
     fragments = records.sparkSession.createDataFrame(tags, schema).unionByName(records)
-    fragments = fragments.withColumn("file_name", F.concat(F.date_format("month", "yyyy-MM"), F.lit(".xml")))
+    fragments = fragments.withColumn("file_name", F.concat(F.lit(prefix), F.date_format("month", "yyyy-MM"), F.lit(".xml")))
     return write_ordered_text_per_file(fragments, folder, "file_name", ["month", "section", "sort_key", "xml"])
 
 
@@ -107,15 +139,36 @@ def month_file_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     return lines.select(month.alias("month"), F.col("value").alias("line"))
 
 
+def corrected_records(t: Tables, first: str, last: str) -> DataFrame:
+    """``(month, section, sort_key, xml)`` of all records of every month of a range."""
+    return new_product_records(t, first, last).unionByName(customer_and_store_records(t, month_starts(first, last)))
+
+
+def write_both_layouts(t: Tables, first: str, last: str, folder: str) -> list[str]:
+    """Write each month's summary as ``corrected_YYYY-MM.xml`` and, in the original layout, ``original_YYYY-MM.xml``.
+
+    The lines of orders up to the range's end are picked from the line table once and stored.
+    """
+    months = month_starts(first, last)
+    orders = t.store_orders.where(F.col("order_date") <= F.lit(month_period(months[-1]).end))
+    items = store(t.order_items.join(orders.select("order_id"), "order_id", "left_semi"), "lines-until")
+    until = t.replace(store_orders=orders, order_items=items.rows)
+    try:
+        return [
+            *write_month_files(corrected_records(until, first, last), months, folder, prefix="corrected_"),
+            *write_month_files(compat_records(until, first, last, t.order_items), months, folder, compat=True, prefix="original_"),
+        ]
+    finally:
+        items.discard()
+
+
 def monthly_activity_summaries(spark: SparkSession, t: Tables, first: str, last: str, folder: str) -> DataFrame:
     """Write ``<folder>/YYYY-MM.xml`` for each month, each the document the whole job writes
     for that month; return per month the number of customer, new_product and store records.
 
     The three reports are computed for all months in one pass each and rendered on the executors.
     """
-    months = month_starts(first, last)
-    records = new_product_records(t, first, last).unionByName(customer_and_store_records(t, months))
-    lines = month_file_lines(spark, write_month_files(records, months, folder))
+    lines = month_file_lines(spark, write_month_files(corrected_records(t, first, last), month_starts(first, last), folder))
     return lines.groupBy("month").agg(
         F.count_if(F.col("line").startswith("<customer>")).alias("customers"),
         F.count_if(F.col("line").startswith("<new_product>")).alias("new_products"),
@@ -137,7 +190,7 @@ def monthly_new_products(t: Tables, first: str, last: str, by: tuple[str, ...] =
 
     months = month_starts(first, last)
     lo, hi = months[0], month_period(months[-1]).end
-    orders = t.store_orders.select("order_id", "order_date", "store_id")
+    orders = t.store_orders.where(F.col("order_date") <= F.lit(hi)).select("order_id", "order_date", "store_id")
     lines = lines_of(orders, t.order_items.select(*ITEM_COLUMNS)).where(F.col("product_id").isNotNull())
     first_sale = lines.groupBy("product_id").agg(F.trunc(F.min("order_date"), "month").alias("month"))
     first_sale = first_sale.where((F.col("month") >= F.lit(lo)) & (F.col("month") <= F.lit(hi)))
